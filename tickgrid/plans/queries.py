@@ -371,3 +371,49 @@ def next_frame_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def next_frame_loss_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Next-frame loss of predicting each frame unchanged."""
     return frames.next_frame_loss_persistence(next_frame_pairs(spark, folder))
+
+
+# Raw file drops ----------------------------------------------------------------------------
+
+
+def _drop(spark: SparkSession, folder: str):
+    from tickgrid.sources import closes, drop
+
+    files = tables.drop_files(spark, folder)
+    discovered = closes.pref_discover(files)
+    scanned = drop.tick_file_scan(files, discovered.where("chosen"))
+    return files, discovered, scanned
+
+
+def tick_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick files of a raw file drop, without the close file a run uses."""
+    return _drop(spark, folder)[2]
+
+
+def pref_discover(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate previous-close files of a raw drop and the one a run uses."""
+    return _drop(spark, folder)[1]
+
+
+def load_pref_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Previous closes from every candidate file of a raw drop, in any form."""
+    from tickgrid.sources import closes
+
+    files, discovered, _ = _drop(spark, folder)
+    return closes.load_pref_files(files, discovered)
+
+
+def ingest_tick_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tick file of a mixed raw drop as one typed tick table keyed by file and line."""
+    from tickgrid.sources import drop
+
+    files, _, scanned = _drop(spark, folder)
+    return drop.ingest_tick_files(files, scanned)
+
+
+def corpus_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each tick file of a raw drop could be read, and why not."""
+    from tickgrid.sources import drop
+
+    files, _, scanned = _drop(spark, folder)
+    return drop.corpus_file_status(files, scanned)
