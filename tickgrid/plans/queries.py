@@ -417,3 +417,76 @@ def corpus_file_status(spark: SparkSession, folder: str) -> DataFrame:
 
     files, _, scanned = _drop(spark, folder)
     return drop.corpus_file_status(files, scanned)
+
+
+# Stored-table jobs --------------------------------------------------------------------------
+
+
+def _job_root(spark: SparkSession, name: str) -> str:
+    from tickgrid.plans.store import new_version
+    from tickgrid.session import job_dir
+
+    return job_dir(spark, name, new_version())
+
+
+def build_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole heatmap job into a fresh store; returns the per-file status rows."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    status = jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, _job_root(spark, "build_heatmaps"))
+    return status.select(*heatmap.STATUS_COLUMNS)
+
+
+def rerun_heatmaps_for_dates(
+    spark: SparkSession, folder: str, first: str = "2024-03-01", last: str = "2024-03-08"
+) -> DataFrame:
+    """Build everything, then rebuild the chosen dates from the current tables; returns their cells."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    root = _job_root(spark, "rerun_heatmaps")
+    jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, root)
+    return jobs.rerun_dates(spark, t.ticks, t.raw_prev_closes, root, first, last).select(*jobs.CELL_COLUMNS)
+
+
+def resume_build_after_stop(spark: SparkSession, folder: str, batch_files: int = 500) -> DataFrame:
+    """Build in committed file batches, stopping after the first and resuming; returns status with batch."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    root = _job_root(spark, "resume_build")
+    jobs.resume_build(spark, t.ticks, t.raw_prev_closes, root, batch_files, max_batches=1)
+    return jobs.resume_build(spark, t.ticks, t.raw_prev_closes, root, batch_files)
+
+
+def daily_incremental_build(spark: SparkSession, folder: str) -> DataFrame:
+    """One build pass per trade date in date order; per-date files, ok files, cells and counted ticks."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    return jobs.daily_incremental(spark, t.ticks, t.raw_prev_closes, _job_root(spark, "daily_build"))
+
+
+def export_heatmap_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Build heatmaps, then write their checked dense frames; returns the stored frames."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    root = _job_root(spark, "export_frames")
+    jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, root)
+    return jobs.export_frames(spark, root).select("stock_id", "trade_date", "slot", "pixels")
+
+
+def out_of_session_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit a whole corpus for out-of-session trades, writing the reports; returns the totals row."""
+    from tickgrid.plans import jobs
+
+    return jobs.write_audit_reports(spark, tables.trade_ticks(spark, folder), _job_root(spark, "audit"))
+
+
+def trade_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile trades per minute of every file and across the corpus, writing the reports."""
+    from tickgrid.plans import jobs
+
+    return jobs.write_frequency_reports(spark, tables.trade_ticks(spark, folder), _job_root(spark, "frequency"))
