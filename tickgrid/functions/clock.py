@@ -69,11 +69,13 @@ def _slot_of_minute(m: int) -> int:
 # Every session boundary falls on a whole minute, so the slot of a second is
 # the slot of its minute: one array lookup instead of a chain of range tests.
 SLOT_BY_MINUTE = tuple(_slot_of_minute(m) for m in range(1440))
+# One SQL array literal: a single call builds the lookup table.
+_SLOT_TABLE_SQL = "array(" + ",".join(str(v) for v in SLOT_BY_MINUTE) + ")"
 
 
 def session_slot(sec: Column | str) -> Column:
     """Session slot 0-238 of a second of the day, or -1 outside the session."""
-    table = F.array(*[F.lit(v) for v in SLOT_BY_MINUTE])
+    table = F.expr(_SLOT_TABLE_SQL)
     minute = F.floor(_col(sec) / 60).cast("int")
     return F.coalesce(F.get(table, minute), F.lit(-1)).cast("int")
 

@@ -490,3 +490,38 @@ def trade_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     from tickgrid.plans import jobs
 
     return jobs.write_frequency_reports(spark, tables.trade_ticks(spark, folder), _job_root(spark, "frequency"))
+
+
+# Landing streams ---------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, folder: str, name: str, results: tuple[str, ...], with_prefs: bool):
+    from tickgrid.streaming.landing import TickStream, landing_source
+
+    root = _job_root(spark, name)
+    path = tables.table_path(folder, tables.TRADE_TICKS)
+    schema = spark.read.parquet(path).schema
+    p = prefs.clean_prev_closes(tables.prev_closes(spark, folder)) if with_prefs else None
+    stream = TickStream(spark, root, p, results=results)
+    stream.run(landing_source(spark, path, schema), f"{root}/_checkpoint")
+    return stream
+
+
+def stream_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Heatmap cells kept current over the landing stream of tick rows."""
+    return _stream(spark, folder, "stream_cells", ("cells",), True).cells()
+
+
+def stream_tick_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock-day tick counters kept current over the landing stream."""
+    return _stream(spark, folder, "stream_quality", ("quality",), False).quality()
+
+
+def stream_out_of_session_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-session trades per minute of day, kept current over the landing stream."""
+    return _stream(spark, folder, "stream_oos", ("oos_minutes",), False).oos_minutes()
+
+
+def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time and late counted ticks per stock-day, slot and channel over the landing stream."""
+    return _stream(spark, folder, "stream_slots", ("slot_counts",), True).slot_counts()
