@@ -1,0 +1,306 @@
+"""Next-frame model inference as Spark jobs over dense frames.
+
+The model maps a two-channel frame to an embedding (convolutional encoder),
+moves the embedding one step ahead (transition block) and decodes it back to
+a frame in [0, 1].  Frames are independent, so inference is a per-batch map
+(``mapInPandas``) with no shuffle; weights are built once per Python worker
+by a caller-supplied factory and never pass through the driver.
+
+The default factory, :class:`SeededModel`, is a NumPy forward pass with
+seeded weights and configurable widths; it tests the job, not forecast
+quality.  Any object with ``encode(x, slot)``, ``transition(z)`` and
+``decode(z)`` over NumPy arrays can replace it.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickgrid.operators.frames import smooth_l1_sum
+from tickgrid.operators.ticks import STOCK_DAY
+
+KEY = [*STOCK_DAY, "slot"]
+
+
+@dataclass(frozen=True)
+class ModelSpec:
+    """Layer widths.  ``ModelSpec.full()`` is the published size (about 76 million weights)."""
+
+    channels: int = 2
+    height: int = 32
+    width: int = 32
+    stem: int = 8
+    stages: tuple[int, ...] = (16, 32, 64)
+    hidden: int = 256
+    embed: int = 4096
+    transition: int = 512
+    slot_count: int = 240
+    groups: int = 8
+    normalize: bool = True
+    use_alpha: bool = True
+    alpha: float = 0.1
+    use_slot_embedding: bool = True
+
+    @staticmethod
+    def full() -> "ModelSpec":
+        return ModelSpec(stem=32, stages=(64, 128, 256), hidden=1024, embed=4096, transition=4096)
+
+
+def _erf(x: np.ndarray) -> np.ndarray:
+    # Abramowitz and Stegun 7.1.26, absolute error below 1.5e-7.
+    s = np.sign(x)
+    a = np.abs(x)
+    t = 1.0 / (1.0 + 0.3275911 * a)
+    y = 1.0 - (((((1.061405429 * t - 1.453152027) * t) + 1.421413741) * t - 0.284496736) * t + 0.254829592) * t * np.exp(-a * a)
+    return s * y
+
+
+def gelu(x: np.ndarray) -> np.ndarray:
+    return 0.5 * x * (1.0 + _erf(x / math.sqrt(2.0)))
+
+
+def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray, stride: int = 1) -> np.ndarray:
+    """3x3 (padding 1) or 1x1 convolution of ``x`` (N, C, H, W) with ``w`` (O, C, k, k)."""
+    k = w.shape[-1]
+    n, c, h, wd = x.shape
+    if k == 1:
+        out = np.einsum("nchw,oc->nohw", x[:, :, ::stride, ::stride], w[:, :, 0, 0], optimize=True)
+        return out + b[None, :, None, None]
+    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
+    win = np.lib.stride_tricks.sliding_window_view(xp, (k, k), axis=(2, 3))[:, :, ::stride, ::stride]
+    ho, wo = win.shape[2], win.shape[3]
+    cols = win.transpose(0, 2, 3, 1, 4, 5).reshape(n * ho * wo, c * k * k)
+    out = cols @ w.reshape(w.shape[0], -1).T + b
+    return out.reshape(n, ho, wo, -1).transpose(0, 3, 1, 2)
+
+
+def group_norm(x: np.ndarray, groups: int, eps: float = 1e-5) -> np.ndarray:
+    n, c, h, w = x.shape
+    g = x.reshape(n, groups, c // groups, h, w)
+    mean = g.mean(axis=(2, 3, 4), keepdims=True)
+    var = g.var(axis=(2, 3, 4), keepdims=True)
+    return ((g - mean) / np.sqrt(var + eps)).reshape(n, c, h, w)
+
+
+def layer_norm(z: np.ndarray, eps: float = 1e-5) -> np.ndarray:
+    mean = z.mean(axis=-1, keepdims=True)
+    var = z.var(axis=-1, keepdims=True)
+    return (z - mean) / np.sqrt(var + eps)
+
+
+def standardize(x: np.ndarray) -> np.ndarray:
+    """Per frame over all channels: ``(v - mean) / (sample std + 1e-6)``; empty frames stay zero."""
+    flat = x.reshape(x.shape[0], -1)
+    mean = flat.mean(axis=1, keepdims=True)
+    sd = flat.std(axis=1, ddof=1, keepdims=True)
+    out = (flat - mean) / (sd + 1e-6)
+    out[~np.any(flat != 0, axis=1)] = 0.0
+    return out.reshape(x.shape)
+
+
+class SeededModel:
+    """NumPy encoder, transition and decoder with weights drawn from ``seed``."""
+
+    def __init__(self, spec: ModelSpec = ModelSpec(), seed: int = 0):
+        self.spec = spec
+        rng = np.random.default_rng(seed)
+
+        def dense(i, o):
+            lim = 1.0 / math.sqrt(i)
+            return rng.uniform(-lim, lim, (i, o)).astype(np.float32), rng.uniform(-lim, lim, o).astype(np.float32)
+
+        def conv(i, o, k=3):
+            lim = 1.0 / math.sqrt(i * k * k)
+            return rng.uniform(-lim, lim, (o, i, k, k)).astype(np.float32), rng.uniform(-lim, lim, o).astype(np.float32)
+
+        s = spec
+        self.stem = conv(s.channels, s.stem)
+        self.stages = []
+        prev = s.stem
+        for wdt in s.stages:
+            down = conv(prev, wdt)
+            blocks = [(conv(wdt, wdt), conv(wdt, wdt)) for _ in range(2)]
+            self.stages.append((down, blocks))
+            prev = wdt
+        self.fc1 = dense(prev, s.hidden)
+        self.fc2 = dense(s.hidden, s.embed)
+        self.slot_table = rng.standard_normal((s.slot_count, s.embed)).astype(np.float32)
+        self.t1 = dense(s.embed, s.transition)
+        self.t2 = dense(s.transition, s.embed)
+        self.head = dense(s.embed, s.embed)
+        self.dec_in = dense(s.embed, s.stages[-1] * 16)
+        ups = list(reversed([s.stem, *s.stages[:-1]]))
+        self.ups = []
+        prev = s.stages[-1]
+        for wdt in ups:
+            self.ups.append(conv(prev, wdt))
+            prev = wdt
+        self.out = conv(prev, s.channels, k=1)
+
+    def encode(self, x: np.ndarray, slot: np.ndarray | None = None) -> np.ndarray:
+        s = self.spec
+        if s.normalize:
+            x = standardize(x)
+        h = gelu(group_norm(conv2d(x, *self.stem), s.groups))
+        for down, blocks in self.stages:
+            h = gelu(group_norm(conv2d(h, *down, stride=2), s.groups))
+            for c1, c2 in blocks:
+                r = gelu(group_norm(conv2d(h, *c1), s.groups))
+                h = gelu(group_norm(conv2d(r, *c2), s.groups) + h)
+        z = h.mean(axis=(2, 3))
+        z = gelu(z @ self.fc1[0] + self.fc1[1]) @ self.fc2[0] + self.fc2[1]
+        z = layer_norm(z)
+        return self.add_slot(z, slot)
+
+    def add_slot(self, z: np.ndarray, slot: np.ndarray | None) -> np.ndarray:
+        s = self.spec
+        if s.use_alpha:
+            z = z * s.alpha
+        if s.use_slot_embedding and slot is not None:
+            z = layer_norm(z + self.slot_table[np.asarray(slot, dtype=np.int64)])
+        return z
+
+    def transition(self, z: np.ndarray) -> np.ndarray:
+        h = gelu(z @ self.t1[0] + self.t1[1]) @ self.t2[0] + self.t2[1]
+        return h @ self.head[0] + self.head[1]
+
+    def decode(self, z: np.ndarray) -> np.ndarray:
+        s = self.spec
+        h = (z @ self.dec_in[0] + self.dec_in[1]).reshape(z.shape[0], s.stages[-1], 4, 4)
+        for w in self.ups:
+            h = np.repeat(np.repeat(h, 2, axis=2), 2, axis=3)
+            h = gelu(group_norm(conv2d(h, *w), s.groups))
+        out = conv2d(h, *self.out)
+        return 1.0 / (1.0 + np.exp(-out))
+
+
+def seeded_factory(spec: ModelSpec = ModelSpec(), seed: int = 0):
+    """A picklable factory for :class:`SeededModel`."""
+    return lambda: SeededModel(spec, seed)
+
+
+CHUNK_FRAMES = 256
+
+
+def _mapper(factory, fn, shape, chunk: int = CHUNK_FRAMES):
+    """Per-partition runner: one model per worker, frames in chunks of ``chunk`` rows.
+
+    Chunking bounds the convolution buffers whatever Arrow batch size the
+    session uses.
+    """
+    # Ship this module's code with the task so workers need no installed copy.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cache = {}
+
+    def run(batches):
+        if "m" not in cache:
+            cache["m"] = factory()
+        model = cache["m"]
+        for pdf in batches:
+            for start in range(0, len(pdf), chunk):
+                part = pdf.iloc[start:start + chunk].reset_index(drop=True)
+                yield fn(model, part, shape)
+
+    return run
+
+
+def spread(frames: DataFrame, per_core: int = 4) -> DataFrame:
+    """Hash-spread frames over the cluster before model work.
+
+    Model work per row dwarfs the shuffle, and a small frames table would
+    otherwise be coalesced into a single task.  The explicit partition count
+    keeps AQE from merging the partitions again.
+    """
+    n = frames.sparkSession.sparkContext.defaultParallelism * per_core
+    return frames.repartition(n, *KEY)
+
+
+def _frames_array(pdf: pd.DataFrame, col: str, shape) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=np.float32) for v in pdf[col]]).reshape(len(pdf), *shape)
+
+
+def _rows(pdf: pd.DataFrame, col: str, values: np.ndarray) -> pd.DataFrame:
+    out = pdf[KEY].copy()
+    out[col] = list(values.reshape(len(pdf), -1).astype(np.float32))
+    return out
+
+
+def frame_embed(frames: DataFrame, factory, spec: ModelSpec = ModelSpec(), with_slot: bool = False) -> DataFrame:
+    """Encode each frame (``pixels``) to an embedding ``z`` of ``spec.embed`` floats."""
+    shape = (spec.channels, spec.height, spec.width)
+
+    def fn(model, pdf, shape):
+        x = _frames_array(pdf, "pixels", shape)
+        z = model.encode(x, pdf["slot"].to_numpy() if with_slot else None)
+        return _rows(pdf, "z", z)
+
+    return spread(frames.select(*KEY, "pixels")).mapInPandas(
+        _mapper(factory, fn, shape), "stock_id string, trade_date date, slot int, z array<float>"
+    )
+
+
+def slot_embedding_add(embeddings: DataFrame, slot_table: DataFrame, alpha: float | None = 0.1) -> DataFrame:
+    """``layer_norm(alpha * z + slot_vector[slot])`` with Spark array functions.
+
+    ``slot_table`` (``slot, vec``) has one row per session slot, a fixed small
+    size, so the join broadcasts it.
+    """
+    z = F.col("z")
+    if alpha is not None:
+        z = F.transform(z, lambda v: v * F.lit(float(alpha)))
+    joined = embeddings.join(F.broadcast(slot_table), "slot")
+    s = F.zip_with(z, F.col("vec"), lambda a, b: (a + b).cast("double"))
+    n = F.size("vec").cast("double")
+    mean = F.aggregate(s, F.lit(0.0), lambda acc, v: acc + v) / n
+    var = F.aggregate(s, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean)) / n
+    normed = F.transform(s, lambda v: ((v - mean) / F.sqrt(var + F.lit(1e-5))).cast("float"))
+    return joined.select(*STOCK_DAY, "slot", normed.alias("z"))
+
+
+def slot_table(spark, model: SeededModel) -> DataFrame:
+    """The model's learned slot vectors as a ``slot, vec`` DataFrame (``slot_count`` rows)."""
+    rows = [(i, model.slot_table[i].tolist()) for i in range(model.slot_table.shape[0])]
+    return spark.createDataFrame(rows, "slot int, vec array<float>")
+
+
+def embedding_decode(embeddings: DataFrame, factory, spec: ModelSpec = ModelSpec()) -> DataFrame:
+    """Decode embeddings ``z`` back to frames ``pixels`` with values in [0, 1]."""
+    def fn(model, pdf, shape):
+        z = np.stack([np.asarray(v, dtype=np.float32) for v in pdf["z"]])
+        return _rows(pdf, "pixels", model.decode(z))
+
+    return spread(embeddings.select(*KEY, "z")).mapInPandas(
+        _mapper(factory, fn, None), "stock_id string, trade_date date, slot int, pixels array<float>"
+    )
+
+
+def next_frame_predict(frames: DataFrame, factory, spec: ModelSpec = ModelSpec()) -> DataFrame:
+    """Encode (with the slot), move one step ahead and decode, in one pass per batch: ``pred``."""
+    shape = (spec.channels, spec.height, spec.width)
+
+    def fn(model, pdf, shape):
+        x = _frames_array(pdf, "pixels", shape)
+        pred = model.decode(model.transition(model.encode(x, pdf["slot"].to_numpy())))
+        return _rows(pdf, "pred", pred)
+
+    return spread(frames.select(*KEY, "pixels")).mapInPandas(
+        _mapper(factory, fn, shape), "stock_id string, trade_date date, slot int, pred array<float>"
+    )
+
+
+def next_frame_loss(predictions: DataFrame, frames: DataFrame) -> DataFrame:
+    """Mean smooth-L1 per stock-day between the prediction at slot t and the frame at t + 1."""
+    target = frames.select(*STOCK_DAY, (F.col("slot") - 1).alias("slot"), F.col("pixels").alias("target"))
+    pairs = predictions.join(target, KEY)
+    per = pairs.select(*STOCK_DAY, smooth_l1_sum(F.col("pred"), F.col("target")).alias("l"), F.size("pred").alias("k"))
+    agg = per.groupBy(*STOCK_DAY).agg(F.sum("l").alias("l"), F.sum("k").alias("k"), F.count(F.lit(1)).alias("pairs"))
+    return agg.select(*STOCK_DAY, "pairs", (F.col("l") / F.col("k")).alias("loss"))

@@ -525,3 +525,58 @@ def stream_out_of_session_minutes(spark: SparkSession, folder: str) -> DataFrame
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """On-time and late counted ticks per stock-day, slot and channel over the landing stream."""
     return _stream(spark, folder, "stream_slots", ("slot_counts",), True).slot_counts()
+
+
+# Next-frame model ----------------------------------------------------------------------------
+
+
+def _model():
+    from tickgrid.operators import model
+
+    spec = model.ModelSpec()
+    return model, spec, model.seeded_factory(spec, seed=0)
+
+
+def frame_embed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dense frame encoded to a 4,096-value embedding by the default seeded encoder."""
+    model, spec, factory = _model()
+    return model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
+
+
+def slot_embedding_add(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings scaled by alpha plus their slot's vector, layer-normalised."""
+    model, spec, factory = _model()
+    emb = model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
+    return model.slot_embedding_add(emb, model.slot_table(spark, factory()), spec.alpha)
+
+
+def embedding_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of every frame decoded back to two-channel frames in [0, 1]."""
+    model, spec, factory = _model()
+    emb = model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
+    return model.embedding_decode(emb, factory, spec)
+
+
+def next_frame_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted next frame of every minute frame."""
+    model, spec, factory = _model()
+    return model.next_frame_predict(TickTables(spark, folder).frames(), factory, spec)
+
+
+def next_frame_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean smooth-L1 per stock-day between predictions and the actual next frames."""
+    model, spec, factory = _model()
+    frames = TickTables(spark, folder).frames()
+    return model.next_frame_loss(model.next_frame_predict(frames, factory, spec), frames)
+
+
+def next_frame_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: store frames, run the model over all stored frames, store predictions and losses."""
+    from tickgrid.plans import jobs
+
+    model, spec, factory = _model()
+    t = TickTables(spark, folder)
+    root = _job_root(spark, "inference")
+    jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, root)
+    frames = jobs.export_frames(spark, root)
+    return jobs.run_inference(spark, root, frames, factory, spec)
