@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tickgrid.functions.keys import normalize_stock_id
 
 INF = float("inf")
+# White space a side value may be padded with (ASCII controls, no-break and ideographic spaces).
+_WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Daily price limits as the log of the limit ratio: 20% for the ChiNext (gem)
 # and STAR boards, 10% for every other board.
@@ -47,7 +49,8 @@ def price_limit(board: Column | str, override: float | None = None) -> Column:
 
 def side_channel(side: Column | str) -> Column:
     """0 for a buy (B), 1 for a sell (S) after trimming white space and upper-casing; else null."""
-    t = F.upper(F.regexp_replace(_col(side), r"(?U)^\s+|\s+$", ""))
+    # translate + trim instead of a regex: the side is parsed once per tick.
+    t = F.upper(F.trim(F.translate(_col(side), _WHITESPACE, " " * len(_WHITESPACE))))
     return F.when(t == "B", F.lit(0)).when(t == "S", F.lit(1)).cast("int")
 
 

@@ -37,6 +37,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _clock_fast_path(t: Column) -> Column:
+    """Seconds for the common ``HH:MM:SS`` and ``H:MM:SS`` texts without a regex; else null.
+
+    One ``translate`` maps every digit to ``d`` so a single comparison checks
+    the shape.  Both shapes give exactly what the regex rule gives, so this is
+    only a cheaper route to the same value for most rows.
+    """
+    shape = F.translate(t, "0123456789", "dddddddddd")
+
+    def secs(hl: int, m0: int, s0: int) -> Column:
+        h = F.substring(t, 1, hl).cast("int")
+        return h * 3600 + F.substring(t, m0, 2).cast("int") * 60 + F.substring(t, s0, 2).cast("int")
+
+    return F.when(shape == "dd:dd:dd", secs(2, 4, 7)).when(shape == "d:dd:dd", secs(1, 3, 6))
+
+
 def time_to_seconds(text: Column | str) -> Column:
     """Seconds after midnight of the first ``h:m:s`` run in the text; -1 if none.
 
@@ -46,11 +62,8 @@ def time_to_seconds(text: Column | str) -> Column:
     h = F.regexp_extract(t, HMS_PATTERN, 1)
     m = F.regexp_extract(t, HMS_PATTERN, 2)
     s = F.regexp_extract(t, HMS_PATTERN, 3)
-    return (
-        F.when(t.isNull() | (h == ""), F.lit(-1))
-        .otherwise(h.cast("int") * 3600 + m.cast("int") * 60 + s.cast("int"))
-        .cast("int")
-    )
+    by_regex = F.when(h == "", F.lit(-1)).otherwise(h.cast("int") * 3600 + m.cast("int") * 60 + s.cast("int"))
+    return F.when(t.isNull(), F.lit(-1)).otherwise(F.coalesce(_clock_fast_path(t), by_regex)).cast("int")
 
 
 def _slot_of_minute(m: int) -> int:

@@ -64,14 +64,27 @@ def distinct_lines(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*LINE_KEY).agg(*aggs)
 
 
-def tick_files(trade_ticks: DataFrame) -> DataFrame:
-    """Distinct source files with their path keys: ``stock_id``, ``trade_date``, ``date_rule``."""
+def tick_files(trade_ticks: DataFrame, materialize: bool = True) -> DataFrame:
+    """Distinct source files with their path keys: ``stock_id``, ``trade_date``, ``date_rule``.
+
+    The file list is small (one row per file) and is materialised with a
+    reliable checkpoint.  Without that barrier the optimizer pushes inferred
+    predicates on the path keys (``trade_date IS NOT NULL``, join keys) below
+    the distinct into the tick scan, where the path regexes would run once
+    per tick instead of once per file.
+    """
     files = trade_ticks.select("source_file").distinct()
-    return files.select(
+    keys = files.select(
         "source_file",
         stock_id_from_path("source_file").alias("stock_id"),
         date_from_path("source_file").alias("k"),
     ).select("source_file", "stock_id", "k.trade_date", "k.date_rule")
+    if not materialize:
+        return keys
+    from tickgrid.session import shared_dir
+
+    shared_dir(trade_ticks.sparkSession)
+    return keys.checkpoint()
 
 
 def with_counted_flag(files: DataFrame) -> DataFrame:
