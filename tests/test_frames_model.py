@@ -1,0 +1,76 @@
+"""Dense frames, standardisation, next-frame pairs, persistence loss and model inference jobs."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tickgrid.operators import frames, model
+
+
+def _frames(spark, n_days=2, seed=0):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for d in range(n_days):
+        for s in range(239):
+            px = np.zeros(2048, dtype=np.float32)
+            if s % 3 == 0:
+                px[rng.integers(0, 2048, 5)] = rng.random(5).astype(np.float32)
+            rows.append(("600000", f"2024-01-0{d + 2}", s, px.tolist()))
+    df = spark.createDataFrame(rows, "stock_id string, trade_date string, slot int, pixels array<float>")
+    return df.withColumn("trade_date", F.col("trade_date").cast("date"))
+
+
+def test_standardize_matches_numpy(spark):
+    one = np.zeros(2048, dtype=np.float32)
+    one[0] = 1.0
+    df = spark.createDataFrame([("a", 0, one.tolist()), ("a", 1, [0.0] * 2048)], "stock_id string, slot int, pixels array<float>")
+    df = df.withColumn("trade_date", F.lit("2024-01-02").cast("date"))
+    out = {r["slot"]: r["pixels"] for r in frames.frame_standardize(df).collect()}
+    assert out[0][0] == pytest.approx(45.230690, rel=1e-5)
+    assert out[0][1] == pytest.approx(-0.022096, rel=1e-4)
+    assert set(out[1]) == {0.0}
+
+
+def test_pairs_and_persistence_loss(spark):
+    df = _frames(spark)
+    pairs = frames.next_frame_pairs(df)
+    assert pairs.count() == 2 * 238
+    loss = {str(r["trade_date"]): (r["loss"], r["changed"]) for r in frames.next_frame_loss_persistence(pairs).collect()}
+    pdf = df.orderBy("trade_date", "slot").toPandas()
+    for day, grp in pdf.groupby("trade_date"):
+        x = np.stack(grp["pixels"].to_numpy())
+        d = x[1:] - x[:-1]
+        expect = np.where(np.abs(d) < 1, 0.5 * d * d, np.abs(d) - 0.5).mean()
+        assert loss[str(day)][0] == pytest.approx(expect, rel=1e-6)
+        assert loss[str(day)][1] == int((d != 0).sum())
+
+
+def test_smooth_l1_on_known_errors(spark):
+    df = spark.createDataFrame([([0.0, 0.0, 0.0, 0.0], [0.0, 0.5, 1.0, 3.0])], "p array<double>, t array<double>")
+    total = df.select(frames.smooth_l1_sum(F.col("p"), F.col("t")) / 4).first()[0]
+    assert total == pytest.approx(0.78125)
+
+
+def test_model_jobs_shapes_ranges_and_batch_independence(spark):
+    spec = model.ModelSpec(stem=8, stages=(8, 16, 16), hidden=32, embed=4096, transition=64)
+    factory = model.seeded_factory(spec, seed=3)
+    df = _frames(spark, n_days=1)
+    emb = model.frame_embed(df, factory, spec)
+    z = {r["slot"]: np.array(r["z"]) for r in emb.collect()}
+    assert len(z) == 239 and all(v.shape == (4096,) for v in z.values())
+    dec = model.embedding_decode(emb, factory, spec).collect()
+    assert all(len(r["pixels"]) == 2048 and 0.0 <= min(r["pixels"]) and max(r["pixels"]) <= 1.0 for r in dec)
+    # Results do not depend on how rows are batched: compare with a single NumPy pass.
+    m = factory()
+    pdf = df.orderBy("slot").toPandas()
+    x = np.stack(pdf["pixels"].to_numpy()).reshape(-1, 2, 32, 32).astype(np.float32)
+    direct = m.encode(x, None)
+    assert np.allclose(np.stack([z[s] for s in range(239)]), direct, atol=1e-5)
+    # The slot embedding changes the embedding.
+    with_slot = m.encode(x[:2], np.array([0, 1]))
+    assert not np.allclose(with_slot[0], m.encode(x[:1], np.array([1]))[0])
+    pred = model.next_frame_predict(df, factory, spec)
+    loss = model.next_frame_loss(pred, df).collect()
+    assert len(loss) == 1 and loss[0]["pairs"] == 238 and loss[0]["loss"] >= 0

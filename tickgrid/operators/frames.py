@@ -43,20 +43,28 @@ def sequences_to_frames(sequences: DataFrame) -> DataFrame:
     return sequences.select(*STOCK_DAY, F.inline(z)).select(*STOCK_DAY, F.col("slot").cast("int"), "pixels")
 
 
-def standardize_pixels(pixels: F.Column) -> F.Column:
-    """``(v - mean) / (sample std + 1e-6)`` over one frame; an all-zero frame stays zero."""
-    n = F.size(pixels).cast("double")
-    total = F.aggregate(pixels, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-    mean = total / n
-    ss = F.aggregate(pixels, F.lit(0.0).cast("double"), lambda acc, v: acc + (v - mean) * (v - mean))
-    sd = F.sqrt(ss / (n - 1))
-    scaled = F.transform(pixels, lambda v: ((v - mean) / (sd + F.lit(STD_EPS))).cast("float"))
-    return F.when(F.exists(pixels, lambda v: v != 0), scaled).otherwise(pixels)
+def array_moments(values: F.Column) -> F.Column:
+    """``struct(n, s, q)``: element count, sum and sum of squares of an array, in one pass."""
+    zero = F.struct(F.lit(0.0).cast("double").alias("s"), F.lit(0.0).cast("double").alias("q"))
+    acc = F.aggregate(
+        values, zero, lambda a, v: F.struct((a["s"] + v).alias("s"), (a["q"] + v.cast("double") * v).alias("q"))
+    )
+    return F.struct(F.size(values).cast("double").alias("n"), acc["s"].alias("s"), acc["q"].alias("q"))
 
 
 def frame_standardize(frames: DataFrame) -> DataFrame:
-    """Each frame standardised over both channels with the sample standard deviation."""
-    return frames.select(*STOCK_DAY, "slot", standardize_pixels(F.col("pixels")).alias("pixels"))
+    """Each frame standardised over both channels: ``(v - mean) / (sample std + 1e-6)``.
+
+    The moments are computed once per frame in their own projection, so the
+    per-element transform only reads them; an all-zero frame stays zero.
+    """
+    m = frames.select(*STOCK_DAY, "slot", "pixels", array_moments(F.col("pixels")).alias("_m"))
+    mean = F.col("_m.s") / F.col("_m.n")
+    var = (F.col("_m.q") - F.col("_m.s") * mean) / (F.col("_m.n") - 1)
+    m = m.select(*STOCK_DAY, "slot", "pixels", mean.alias("_mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("_sd"))
+    scaled = F.transform("pixels", lambda v: ((v - F.col("_mean")) / (F.col("_sd") + F.lit(STD_EPS))).cast("float"))
+    out = F.when(F.exists("pixels", lambda v: v != 0), scaled).otherwise(F.col("pixels"))
+    return m.select(*STOCK_DAY, "slot", out.alias("pixels"))
 
 
 def next_frame_pairs(frames: DataFrame) -> DataFrame:

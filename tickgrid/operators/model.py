@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickgrid.operators.frames import smooth_l1_sum
+from tickgrid.operators.frames import array_moments, smooth_l1_sum
 from tickgrid.operators.ticks import STOCK_DAY
 
 KEY = [*STOCK_DAY, "slot"]
@@ -258,12 +258,13 @@ def slot_embedding_add(embeddings: DataFrame, slot_table: DataFrame, alpha: floa
     if alpha is not None:
         z = F.transform(z, lambda v: v * F.lit(float(alpha)))
     joined = embeddings.join(F.broadcast(slot_table), "slot")
-    s = F.zip_with(z, F.col("vec"), lambda a, b: (a + b).cast("double"))
-    n = F.size("vec").cast("double")
-    mean = F.aggregate(s, F.lit(0.0), lambda acc, v: acc + v) / n
-    var = F.aggregate(s, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean)) / n
-    normed = F.transform(s, lambda v: ((v - mean) / F.sqrt(var + F.lit(1e-5))).cast("float"))
-    return joined.select(*STOCK_DAY, "slot", normed.alias("z"))
+    summed = joined.select(*STOCK_DAY, "slot", F.zip_with(z, F.col("vec"), lambda a, b: (a + b).cast("double")).alias("s"))
+    m = summed.select(*STOCK_DAY, "slot", "s", array_moments(F.col("s")).alias("_m"))
+    mean = F.col("_m.s") / F.col("_m.n")
+    var = F.greatest(F.col("_m.q") / F.col("_m.n") - mean * mean, F.lit(0.0))
+    m = m.select(*STOCK_DAY, "slot", "s", mean.alias("_mean"), F.sqrt(var + F.lit(1e-5)).alias("_sd"))
+    normed = F.transform("s", lambda v: ((v - F.col("_mean")) / F.col("_sd")).cast("float"))
+    return m.select(*STOCK_DAY, "slot", normed.alias("z"))
 
 
 def slot_table(spark, model: SeededModel) -> DataFrame:
