@@ -74,3 +74,20 @@ def test_model_jobs_shapes_ranges_and_batch_independence(spark):
     pred = model.next_frame_predict(df, factory, spec)
     loss = model.next_frame_loss(pred, df).collect()
     assert len(loss) == 1 and loss[0]["pairs"] == 238 and loss[0]["loss"] >= 0
+
+
+def test_slot_embedding_add_matches_numpy_layer_norm(spark):
+    rng = np.random.default_rng(7)
+    z = rng.normal(size=(3, 4096)).astype(np.float32)
+    vec = rng.normal(size=(2, 4096)).astype(np.float32)
+    emb = spark.createDataFrame(
+        [("600000", i, z[i].tolist()) for i in range(3)], "stock_id string, slot int, z array<float>"
+    ).withColumn("trade_date", F.lit("2024-01-02").cast("date"))
+    emb = emb.withColumn("slot", F.col("slot") % 2)
+    table = spark.createDataFrame([(i, vec[i].tolist()) for i in range(2)], "slot int, vec array<float>")
+    got = sorted(model.slot_embedding_add(emb, table, alpha=0.1).collect(), key=lambda r: r["z"][0])
+    s = 0.1 * z.astype(np.float64) + vec[[0, 1, 0]].astype(np.float64)
+    expect = (s - s.mean(axis=1, keepdims=True)) / np.sqrt(s.var(axis=1, keepdims=True) + 1e-5)
+    expect = sorted(expect, key=lambda v: v[0])
+    for row, e in zip(got, expect):
+        assert np.allclose(np.array(row["z"]), e, atol=1e-4)
