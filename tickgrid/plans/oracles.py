@@ -310,6 +310,44 @@ SELECT stock_id, trade_date, count(*) AS counted_ticks,
   count(*) FILTER (WHERE volume >= 50000) AS at_volume_cap
 FROM counted GROUP BY ALL"""
 
+DAILY_BUY_SELL_IMBALANCE_SQL = _with(TICK_LINES_SQL, FILE_KEYS_SQL, PREFS_SQL, BUILT_SQL) + r"""
+, a AS (
+  SELECT stock_id, trade_date,
+    count(*) FILTER (WHERE channel = 0) AS buys, count(*) FILTER (WHERE channel = 1) AS sells,
+    coalesce(sum(volume) FILTER (WHERE channel = 0), 0.0) AS bv, coalesce(sum(volume) FILTER (WHERE channel = 1), 0.0) AS sv
+  FROM counted GROUP BY ALL
+),
+j AS (
+  SELECT b.stock_id, b.trade_date, coalesce(a.buys, 0) AS buys, coalesce(a.sells, 0) AS sells,
+    coalesce(a.bv, 0.0) AS buy_volume, coalesce(a.sv, 0.0) AS sell_volume
+  FROM built b LEFT JOIN a USING (stock_id, trade_date)
+)
+SELECT stock_id, trade_date, buys, sells, buy_volume, sell_volume,
+  CASE WHEN buys + sells = 0 THEN NULL ELSE (buys - sells) / (buys + sells) END AS imbalance,
+  CASE WHEN buy_volume + sell_volume = 0 THEN NULL
+       ELSE (buy_volume - sell_volume) / (buy_volume + sell_volume) END AS volume_imbalance
+FROM j"""
+
+ACTIVE_SLOTS_PER_DAY_SQL = _with(TICK_LINES_SQL, FILE_KEYS_SQL, PREFS_SQL, BUILT_SQL) + r"""
+, a AS (SELECT stock_id, trade_date, count(DISTINCT slot) AS k, min(slot) AS f, max(slot) AS l FROM counted GROUP BY ALL)
+SELECT b.stock_id, b.trade_date, CAST(coalesce(a.k, 0) AS INT) AS active_slots,
+  CAST(239 - coalesce(a.k, 0) AS INT) AS empty_slots, CAST(a.f AS INT) AS first_slot, CAST(a.l AS INT) AS last_slot
+FROM built b LEFT JOIN a USING (stock_id, trade_date)"""
+
+STATUS_BY_DATE_SQL = "WITH st AS (" + FILE_STATUS_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + r")) " + r"""
+SELECT trade_date, count(*) AS files,
+  count(*) FILTER (WHERE status = 'ok') AS ok,
+  count(*) FILTER (WHERE reason = 'pref_missing') AS pref_missing,
+  count(*) FILTER (WHERE reason = 'pref_invalid') AS pref_invalid,
+  coalesce(sum(total_ticks) FILTER (WHERE status <> 'ok'), 0) AS ticks_not_built
+FROM st WHERE trade_date IS NOT NULL GROUP BY trade_date"""
+
+OUT_OF_SESSION_TOP_MINUTES_SQL = "WITH m AS (" + OUT_OF_SESSION_MINUTES_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + r""")),
+r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, minute DESC) AS INT) AS rank, minute, label, count
+      FROM m WHERE count > 0)
+SELECT rank, minute, label, count FROM r WHERE rank <= 10"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "heatmap_cells": HEATMAP_CELLS_SQL,
     "heatmap_cells_linear": HEATMAP_CELLS_LINEAR_SQL,
@@ -333,4 +371,8 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_stock_days": DUPLICATE_STOCK_DAYS_SQL,
     "slot_activity_profile": SLOT_ACTIVITY_PROFILE_SQL,
     "limit_edge_ticks": LIMIT_EDGE_TICKS_SQL,
+    "daily_buy_sell_imbalance": DAILY_BUY_SELL_IMBALANCE_SQL,
+    "active_slots_per_day": ACTIVE_SLOTS_PER_DAY_SQL,
+    "status_by_date": STATUS_BY_DATE_SQL,
+    "out_of_session_top_minutes": OUT_OF_SESSION_TOP_MINUTES_SQL,
 }
