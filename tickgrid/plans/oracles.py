@@ -348,6 +348,44 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, minute DESC) AS INT) A
 SELECT rank, minute, label, count FROM r WHERE rank <= 10"""
 
 
+BUSIEST_CELLS_TOP_K_SQL = "WITH c AS (" + HEATMAP_CELLS_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + r""")),
+r AS (
+  SELECT stock_id, trade_date,
+    CAST(row_number() OVER (PARTITION BY stock_id, trade_date ORDER BY n DESC, slot, channel, y, x) AS INT) AS rank,
+    slot, channel, y, x, n
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 10"""
+
+OUT_OF_SESSION_BY_STOCK_DAY_SQL = _with(TICK_LINES_SQL, FILE_KEYS_SQL) + r"""
+, t AS (SELECT f.stock_id, f.trade_date, x.sec, x.slot FROM facts x JOIN files f USING (source_file)
+        WHERE f.trade_date IS NOT NULL),
+tot AS (SELECT stock_id, trade_date, count(*) AS n FROM t GROUP BY ALL),
+o AS (
+  SELECT stock_id, trade_date,
+    CASE WHEN sec < 33900 THEN 'before_0925'
+         WHEN sec >= 33960 AND sec < 34200 THEN 'between_0926_0930'
+         WHEN sec >= 41400 AND sec < 46800 THEN 'between_1130_1300'
+         WHEN sec >= 53880 AND sec < 54000 THEN 'between_1458_1500'
+         WHEN sec >= 54060 THEN 'after_1501' ELSE 'other' END AS bucket
+  FROM t WHERE sec >= 0 AND slot = -1
+)
+SELECT o.stock_id, o.trade_date, o.bucket, count(*) AS ticks, count(*) / any_value(tot.n) AS share
+FROM o JOIN tot USING (stock_id, trade_date) GROUP BY o.stock_id, o.trade_date, o.bucket"""
+
+BOARD_DAILY_ACTIVITY_SQL = _with(TICK_LINES_SQL, FILE_KEYS_SQL, PREFS_SQL, BUILT_SQL) + f"""
+, q AS (
+  SELECT f.stock_id, f.trade_date, count(*) AS total_ticks,
+    count(*) FILTER (WHERE slot < 0) AS oos,
+    count(*) FILTER (WHERE slot >= 0 AND good AND channel IS NULL) AS unk,
+    count(*) FILTER (WHERE slot >= 0 AND good AND channel IS NOT NULL) AS cnt
+  FROM facts x JOIN files f USING (source_file) WHERE f.counted GROUP BY ALL
+)
+SELECT {_board('b.stock_id')} AS board_type, b.trade_date, count(*) AS stock_days,
+  sum(q.total_ticks) AS total_ticks, sum(q.cnt) AS counted_ticks, sum(q.oos) AS out_of_session, sum(q.unk) AS unknown_side
+FROM built b JOIN q USING (stock_id, trade_date) GROUP BY ALL"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "heatmap_cells": HEATMAP_CELLS_SQL,
     "heatmap_cells_linear": HEATMAP_CELLS_LINEAR_SQL,
@@ -375,4 +413,7 @@ ORACLE_SQL: dict[str, str] = {
     "active_slots_per_day": ACTIVE_SLOTS_PER_DAY_SQL,
     "status_by_date": STATUS_BY_DATE_SQL,
     "out_of_session_top_minutes": OUT_OF_SESSION_TOP_MINUTES_SQL,
+    "busiest_cells_top_k": BUSIEST_CELLS_TOP_K_SQL,
+    "out_of_session_by_stock_day": OUT_OF_SESSION_BY_STOCK_DAY_SQL,
+    "board_daily_activity": BOARD_DAILY_ACTIVITY_SQL,
 }
