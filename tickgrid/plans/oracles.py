@@ -386,6 +386,19 @@ SELECT {_board('b.stock_id')} AS board_type, b.trade_date, count(*) AS stock_day
 FROM built b JOIN q USING (stock_id, trade_date) GROUP BY ALL"""
 
 
+OUT_OF_SESSION_FIRST_FILES_SQL = _with(TICK_LINES_SQL) + r"""
+, ff AS (SELECT source_file FROM (SELECT DISTINCT source_file FROM trade_ticks) ORDER BY source_file LIMIT 100)
+SELECT (SELECT count(*) FROM ff) AS files, count(*) AS total_ticks,
+  count(*) FILTER (WHERE sec >= 0 AND slot = -1) AS out_of_session,
+  count(*) FILTER (WHERE sec = -1) AS invalid_time
+FROM facts WHERE source_file IN (SELECT source_file FROM ff)"""
+
+TRADE_FREQUENCY_BY_BOARD_SQL = "WITH p AS (" + TRADE_FREQUENCY_PROFILE_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + f"""))
+SELECT {_board('stock_id')} AS board, count(*) AS files, count(DISTINCT stock_id) AS stocks,
+  sum(total_trades) AS total_trades, avg(mean) AS mean_of_means, max(max) AS max_minute
+FROM p GROUP BY 1"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "heatmap_cells": HEATMAP_CELLS_SQL,
     "heatmap_cells_linear": HEATMAP_CELLS_LINEAR_SQL,
@@ -416,4 +429,6 @@ ORACLE_SQL: dict[str, str] = {
     "busiest_cells_top_k": BUSIEST_CELLS_TOP_K_SQL,
     "out_of_session_by_stock_day": OUT_OF_SESSION_BY_STOCK_DAY_SQL,
     "board_daily_activity": BOARD_DAILY_ACTIVITY_SQL,
+    "out_of_session_first_files": OUT_OF_SESSION_FIRST_FILES_SQL,
+    "trade_frequency_by_board": TRADE_FREQUENCY_BY_BOARD_SQL,
 }
