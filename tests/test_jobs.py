@@ -68,3 +68,23 @@ def test_rerun_replaces_only_the_chosen_dates(spark, sf0001):
     assert _rows(got, jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)
     if gone:
         assert got.where((F.col("stock_id") == gone[0][0]) & (F.col("trade_date") == gone[0][1])).count() == 0
+
+
+def test_daily_passes_equal_one_build(spark, sf0001):
+    t = queries.TickTables(spark, sf0001)
+    week = t.files.where(F.col("trade_date").between("2024-03-01", "2024-03-08")).select("source_file")
+    ticks = t.ticks.join(week, "source_file")
+    root = _root()
+    summary = jobs.daily_incremental(spark, ticks, t.raw_prev_closes, root)
+    cells = spark.read.parquet(f"{root}/cells")
+    expected = queries.heatmap.heatmap_cells(ticks, t.prefs)
+    assert _rows(cells, jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)
+    per_day = {r["trade_date"]: (r["cells"], r["counted_ticks"]) for r in summary.collect()}
+    exp = expected.groupBy("trade_date").agg(F.count(F.lit(1)).alias("c"), F.sum("n").alias("k")).collect()
+    for r in exp:
+        assert per_day[r["trade_date"]] == (r["c"], r["k"])
+    files = t.files.join(week, "source_file").where(F.col("trade_date").isNotNull())
+    assert sorted(per_day) == sorted(r[0] for r in files.select("trade_date").distinct().collect())
+    # A second run replaces each date with the same rows.
+    jobs.daily_incremental(spark, ticks, t.raw_prev_closes, root)
+    assert _rows(spark.read.parquet(f"{root}/cells"), jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)

@@ -221,24 +221,38 @@ def daily_incremental(
         r["trade_date"]
         for r in spark.read.parquet(by_date).select("trade_date").distinct().orderBy("trade_date").collect()
     ]
-    rows = []
     for d in dates:
         day = spark.read.parquet(by_date).where(F.col("trade_date") == F.lit(d)).drop("trade_date")
         day_prefs = stored.where(F.col("trade_date") == F.lit(d))
-        # A day is small: its file map and counters are recomputed by each of
-        # the three writes rather than materialised.
-        fmap = heatmap.file_map(day, day_prefs, config)
+        # The day's file map (one row per file) feeds all three writes, so it
+        # is materialised once; the counters are recomputed by two of them.
+        fmap = heatmap.file_map(day, day_prefs, config).checkpoint()
         counters = heatmap.file_counters(day)
         cells = heatmap.cells_from_bins(heatmap.counted_tick_bins(day, fmap, config), config)
         _overwrite_dates(cells.select(*CELL_COLUMNS), f"{root}/cells")
         _overwrite_dates(heatmap.heatmap_metadata(fmap, counters, config), f"{root}/metadata")
         _overwrite_dates(heatmap.file_status(fmap, counters), f"{root}/status")
-        written = spark.read.parquet(f"{root}/status").where(F.col("trade_date") == F.lit(d))
-        s = written.agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("ok")).first()
-        day_cells = spark.read.parquet(f"{root}/cells").where(F.col("trade_date") == F.lit(d))
-        c = day_cells.agg(F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum("n"), F.lit(0)).alias("counted")).first()
-        rows.append((d, int(s["files"]), int(s["ok"]), int(c["cells"]), int(c["counted"])))
-    return spark.createDataFrame(rows, "trade_date date, files long, ok_files long, cells long, counted_ticks long")
+    # Each pass replaced only its own date, so the stored tables now hold
+    # exactly what every pass wrote; summarise them once for all dates.
+    passed = spark.read.parquet(by_date).select("trade_date").distinct()
+    status = spark.read.parquet(f"{root}/status").join(passed, "trade_date")
+    per_status = status.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("ok_files")
+    )
+    per_cells = (
+        spark.read.parquet(f"{root}/cells")
+        .join(passed, "trade_date")
+        .groupBy("trade_date")
+        .agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("counted_ticks"))
+    )
+    out = per_status.join(per_cells, "trade_date", "left")
+    return out.select(
+        "trade_date",
+        F.col("files").cast("long"),
+        F.col("ok_files").cast("long"),
+        F.coalesce("cells", F.lit(0)).cast("long").alias("cells"),
+        F.coalesce("counted_ticks", F.lit(0)).cast("long").alias("counted_ticks"),
+    )
 
 
 def export_frames(spark: SparkSession, root: str, config: HeatmapConfig = DEFAULT, stock_days: DataFrame | None = None) -> DataFrame:
