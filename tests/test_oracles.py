@@ -18,7 +18,8 @@ def test_matches_duckdb(spark, sf001, name):
 @pytest.mark.parametrize("name", ["heatmap_cells", "tick_quality_counts", "file_status", "out_of_session_minutes",
                                   "load_prev_closes", "trade_frequency_profile", "data_quality_report",
                                   "daily_buy_sell_imbalance", "active_slots_per_day", "status_by_date",
-                                  "busiest_cells_top_k", "out_of_session_by_stock_day", "board_daily_activity"])
+                                  "busiest_cells_top_k", "out_of_session_by_stock_day", "board_daily_activity",
+                                  "volume_bin_profile"])
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, odd, ORACLE_SQL[name])

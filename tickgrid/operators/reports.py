@@ -183,6 +183,25 @@ def board_daily_activity(metadata: DataFrame, quality: DataFrame) -> DataFrame:
     )
 
 
+def volume_bin_profile(cells: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Per board and volume bin: counted buys, sells and trades, and the stock-days that reach the bin.
+
+    Cells are first summed per stock-day and bin (at most one row per bin per stock-day), so the
+    board join and the final grouping move partial sums rather than cells.
+    """
+    per_day = cells.groupBy(*STOCK_DAY, F.col("y").alias("volume_bin")).agg(
+        F.sum(F.when(F.col("channel") == 0, F.col("n")).otherwise(F.lit(0))).alias("buys"),
+        F.sum(F.when(F.col("channel") == 1, F.col("n")).otherwise(F.lit(0))).alias("sells"),
+    )
+    boards = metadata.select(*STOCK_DAY, "board_type")
+    return per_day.join(boards, STOCK_DAY).groupBy("board_type", "volume_bin").agg(
+        F.sum("buys").cast("long").alias("buys"),
+        F.sum("sells").cast("long").alias("sells"),
+        (F.sum("buys") + F.sum("sells")).cast("long").alias("trades"),
+        F.count(F.lit(1)).alias("stock_days"),
+    )
+
+
 def duplicate_stock_days(trade_ticks: DataFrame, files: DataFrame) -> DataFrame:
     """Stock-days delivered in two or more files: the kept (greatest) file and row counts."""
     dated = files.where(F.col("trade_date").isNotNull()).select("source_file", *STOCK_DAY)

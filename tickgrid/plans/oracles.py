@@ -399,6 +399,13 @@ SELECT {_board('stock_id')} AS board, count(*) AS files, count(DISTINCT stock_id
 FROM p GROUP BY 1"""
 
 
+VOLUME_BIN_PROFILE_SQL = "WITH c AS (" + HEATMAP_CELLS_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + f"""))
+SELECT {_board('stock_id')} AS board_type, y AS volume_bin,
+  coalesce(sum(n) FILTER (WHERE channel = 0), 0) AS buys,
+  coalesce(sum(n) FILTER (WHERE channel = 1), 0) AS sells, sum(n) AS trades,
+  count(DISTINCT (stock_id, trade_date)) AS stock_days
+FROM c GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
     "heatmap_cells": HEATMAP_CELLS_SQL,
     "heatmap_cells_linear": HEATMAP_CELLS_LINEAR_SQL,
@@ -431,4 +438,5 @@ ORACLE_SQL: dict[str, str] = {
     "board_daily_activity": BOARD_DAILY_ACTIVITY_SQL,
     "out_of_session_first_files": OUT_OF_SESSION_FIRST_FILES_SQL,
     "trade_frequency_by_board": TRADE_FREQUENCY_BY_BOARD_SQL,
+    "volume_bin_profile": VOLUME_BIN_PROFILE_SQL,
 }

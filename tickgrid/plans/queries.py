@@ -171,6 +171,12 @@ def board_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.board_daily_activity(t.metadata(), t.quality())
 
 
+def volume_bin_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted trades per board and volume bin over all built stock-days, to judge the volume bin edges."""
+    t = TickTables(spark, folder)
+    return reports.volume_bin_profile(t.cells(), t.metadata())
+
+
 def limit_edge_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Counted trades beyond the daily price limit or at the volume cap, per stock-day."""
     t = TickTables(spark, folder)
