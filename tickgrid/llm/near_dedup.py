@@ -65,7 +65,7 @@ def pack(minima: np.ndarray) -> bytes:
 
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity estimated from packed signatures (rows of uint64), corrected for low bits equal by chance."""
-    planes = (a ^ b).reshape(*np.broadcast_shapes(a.shape, b.shape)[:-1], LOW_BITS, -1)
+    planes = (a ^ b).reshape(*np.broadcast_shapes(a.shape, b.shape)[:-1], LOW_BITS, HASHES // 64)
     differ = np.bitwise_count(np.bitwise_or.reduce(planes, axis=-2)).sum(axis=-1, dtype=np.int64)
     chance = 0.5**LOW_BITS
     return ((1 - differ / HASHES) - chance) / (1 - chance)
