@@ -20,14 +20,14 @@ from tickgrid.llm.components import connected_components
 from tickgrid.llm.textscan import mix, scan, slices
 from tickgrid.session import shared_dir
 
-BANDS, ROWS = 32, 6
-HASHES = BANDS * ROWS
+HASHES = 192
+BANDS, ROWS = 38, 5
 LOW_BITS = 2
 # Rows of one band compared at a time; larger buckets are cut, and two landmarks go with every part.
-BLOCK = 512
+BLOCK = 1024
 # Candidates proposed for a document beside its strongest ones, and how far below the limit an estimate may lie.
-PARTNERS = 8
-MARGIN = 0.14
+PARTNERS = 32
+MARGIN = 0.16
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 31, HASHES, dtype=np.int64) * 2 + 1).astype(np.uint32)[:, None]
@@ -86,7 +86,7 @@ def _signatures(size: int):
                 # Two sums over the mixed members name the set.
                 contents.append(np.array([items.sum(), mix(items ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()], np.uint64).tobytes())
                 packed.append(pack(low))
-                keys = (low.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
+                keys = (low[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
                 bands.append(mix(keys + _BAND_NUMBERS).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(contents, pa.binary()), pa.array(packed, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     and kept (whether the row is that document), one row per input row.  Texts without
     words, or null, are linked with nothing; rows without a doc_id stay alone and are
     kept; repeated rows are one document.  A pair at exactly the limit is missed with a
-    probability of about 6 in 100,000.
+    probability under one in a million.
     """
     shared_dir(docs.sparkSession)
     least = percent / 100 - MARGIN
@@ -184,15 +184,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # Equal sets are one class, and only its first document is compared.
     classes = (rows.filter("doc_id is not null and content is not null").groupBy("content")
                .agg(F.min("doc_id").alias("member"), F.first("signature").alias("signature"), F.first("bands").alias("bands")).checkpoint())
-    members = classes.select("member", "signature", F.explode("bands").alias("band"))
-    order = F.xxhash64("member", "band")
-    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("member", "signature")).alias("low"),
-                                           F.min(F.struct(order.alias("o"), "member", "signature")).alias("any")).filter("n > 1"))
+    # Signatures travel only with members of a bucket that has others.
+    members = classes.select("member", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("member").alias("low"), F.max("member").alias("high")).filter("n > 1")
     parts = F.ceil(F.col("n") / BLOCK)
-    dealt = members.join(buckets.select("band", parts.alias("parts")), "band").select("band", F.pmod(order, "parts").alias("part"), "member", "signature")
-    landmarks = (buckets.filter(parts > 1).select("band", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.explode(
-        F.array("low", F.struct("any.member", "any.signature"))).alias("x")).select("band", "part", "x.member", "x.signature"))
-    pairs = (dealt.union(landmarks).repartition("band", "part").sortWithinPartitions("band", "part")
+    dealt = (members.join(buckets.select("band", parts.alias("parts")), "band")
+             .select("band", F.pmod(F.xxhash64("member", "band"), "parts").alias("part"), "member"))
+    landmarks = (buckets.filter(parts > 1).select("band", "low", "high", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+                 .select("band", "part", F.explode(F.array("low", "high")).alias("member")))
+    pairs = (dealt.union(landmarks).join(classes.select("member", "signature"), "member").select("band", "part", "member", "signature")
+             .repartition("band", "part").sortWithinPartitions("band", "part")
              .mapInArrow(_candidates(least), "a bigint, b bigint, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike")).checkpoint())
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = (docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_sets(words), "doc_id bigint, items array<bigint>")
