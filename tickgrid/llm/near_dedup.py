@@ -24,9 +24,9 @@ HASHES = 192
 BANDS, ROWS = 38, 5
 LOW_BITS = 2
 # Rows of one band compared at a time; larger buckets are cut, and two landmarks go with every part.
-BLOCK = 1024
+BLOCK = 512
 # Candidates proposed for a document beside its strongest ones, and how far below the limit an estimate may lie.
-PARTNERS = 32
+PARTNERS = 10
 MARGIN = 0.16
 
 _random = np.random.default_rng(20)
