@@ -82,7 +82,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 8, step: i
 
     found = (docs.select(F.col("doc_id").alias("_id"), "text").join(places, F.col("_id").eqNullSafe(F.col("doc_id")))
              .join(items, "item_id")
-             .withColumn("raw", words(F.col("text"))).withColumn("tokens", words(template(F.col("text")))))
+             .withColumns({"raw": words(F.col("text")), "tokens": words(template(F.col("text")))}).drop("text", "_id")
+             .checkpoint())  # else the template is worked out again for every word compared below
     # Words of the document beside those of the item, from the place where the item would begin.
     beside = F.transform(F.col("item_tokens"), lambda t, i: F.struct(
         t.alias("item"), F.get("item_raw", i).alias("old"),
