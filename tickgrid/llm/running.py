@@ -21,11 +21,12 @@ def total_before(rows: DataFrame, key: str, order: str, value: str, name: str, p
     by doc_id and value.
     """
     sized = rows.groupBy(key).agg(F.ceil(F.count("*") / per_bucket).alias("_buckets"))
-    rows = rows.join(sized, key).withColumn("_bucket", F.floor(F.col(order) * F.col("_buckets")))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = (rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_sum"))
-            .select(key, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base")))
-    within = Window.partitionBy(key, "_bucket").orderBy(order, "doc_id", value).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.join(sums, [key, "_bucket"])
+    # Key and bucket in one column: rows dealt out by the key alone then have to be dealt anew.
+    rows = rows.join(sized, key).withColumn("_bucket", F.struct(F.col(key).alias("key"), F.floor(F.col(order) * F.col("_buckets")).alias("at")))
+    earlier = Window.partitionBy("_bucket.key").orderBy("_bucket.at").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (rows.groupBy("_bucket").agg(F.sum(value).alias("_sum"))
+            .select("_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base")))
+    within = Window.partitionBy("_bucket").orderBy(order, "doc_id", value).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.join(sums, "_bucket")
             .withColumn(name, F.col("_base") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_bucket", "_buckets", "_base"))
