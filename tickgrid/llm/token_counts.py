@@ -96,6 +96,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     chosen = docs.select("doc_id", "text").join(misses, F.col("doc_id").eqNullSafe(F.col("miss_id")), "left_semi")
     encoded = (chosen.select(F.sha2(folded, 256).alias("content"), "text").mapInArrow(encode, "content string, n_tokens bigint")
                .select("content", F.lit(version).alias("tokenizer"), "n_tokens"))
-    encoded.write.mode("append").parquet(cache_path)
+    encoded.dropDuplicates(["content"]).write.mode("append").parquet(cache_path)
     counts = read_cache(spark, cache_path).filter(F.col("tokenizer") == version).select("content", "n_tokens")
     return keyed.join(counts, "content", "left").select("doc_id", "n_bytes", "n_tokens")
