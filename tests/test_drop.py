@@ -7,6 +7,7 @@ import io
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tickgrid.sources import closes, drop
 
@@ -103,3 +104,25 @@ def test_close_files_in_every_form(spark):
         ("600000", "2024-01-05"): 9.8,
         ("600000", "2024-01-08"): 0.0,
     }
+
+
+def test_fields_of_wide_and_quoted_lines(spark):
+    rows = [('a,"b ""c"", d",,e', ","), ('"x"\t\t y ', "\t"), (",".join(map(str, range(40))), ","), (",a", ",")]
+    df = spark.createDataFrame(rows, "line string, delim string")
+    got = [r[0] for r in df.select(drop.split_fields(F.col("line"), F.col("delim"))).collect()]
+    assert got == [["a", 'b "c", d', "", "e"], ["x", "", " y "], [str(i) for i in range(40)], ["", "a"]]
+
+
+def test_bad_clock_texts_do_not_stop_a_job(spark):
+    from tickgrid.functions.clock import time_to_seconds
+
+    df = spark.createDataFrame([("1d:30:01",), ("09:30:01",), ("dd:dd:dd",)], "t string")
+    assert [r[0] for r in df.select(time_to_seconds("t")).collect()] == [-1, 34201, -1]
+
+
+def test_date_forms_of_close_files(spark):
+    from tickgrid.functions import parse_feed_date
+
+    forms = ["2024-1-2", "2024.01.02", "2024-01-02 00:00:00", "20240102", "01/02/2024", "2/1"]
+    got = [str(r[0]) for r in spark.createDataFrame([(x,) for x in forms], "t string").select(parse_feed_date("t")).collect()]
+    assert got == ["2024-01-02"] * 5 + ["None"]

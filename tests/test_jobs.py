@@ -76,7 +76,7 @@ def test_daily_passes_equal_one_build(spark, sf0001):
     ticks = t.ticks.join(week, "source_file")
     root = _root()
     summary = jobs.daily_incremental(spark, ticks, t.raw_prev_closes, root)
-    cells = spark.read.parquet(f"{root}/cells")
+    cells = jobs.TableStore(spark, root).read("cells")
     expected = queries.heatmap.heatmap_cells(ticks, t.prefs)
     assert _rows(cells, jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)
     per_day = {r["trade_date"]: (r["cells"], r["counted_ticks"]) for r in summary.collect()}
@@ -87,4 +87,7 @@ def test_daily_passes_equal_one_build(spark, sf0001):
     assert sorted(per_day) == sorted(r[0] for r in files.select("trade_date").distinct().collect())
     # A second run replaces each date with the same rows.
     jobs.daily_incremental(spark, ticks, t.raw_prev_closes, root)
-    assert _rows(spark.read.parquet(f"{root}/cells"), jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)
+    assert _rows(jobs.TableStore(spark, root).read("cells"), jobs.CELL_COLUMNS) == _rows(expected, jobs.CELL_COLUMNS)
+    # Ticks that are gone take their heatmaps with them, although the date has no cells left.
+    jobs.daily_incremental(spark, ticks.withColumn("price", F.lit(None).cast("double")), t.raw_prev_closes, root)
+    assert jobs.TableStore(spark, root).read("cells").isEmpty()

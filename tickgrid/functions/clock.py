@@ -44,7 +44,7 @@ def _clock_fast_path(t: Column) -> Column:
     the shape.  Both shapes give exactly what the regex rule gives, so this is
     only a cheaper route to the same value for most rows.
     """
-    shape = F.translate(t, "0123456789", "dddddddddd")
+    shape = F.translate(t, "0123456789d", "ddddddddddx")  # a letter d is no digit
 
     def secs(hl: int, m0: int, s0: int) -> Column:
         h = F.substring(t, 1, hl).cast("int")

@@ -101,12 +101,19 @@ FEED_DATE_FORMS = (
     (r"^[0-9]{8}$", "yyyyMMdd"),
     (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
     (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
+    (r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$", "yyyy.M.d"),
 )
+MIDNIGHT = r"[ T]00:00(:00(\.0+)?)?$"
 
 
 def parse_feed_date(c: Column | str) -> Column:
-    """Date from ``YYYY-MM-DD``, ``YYYYMMDD``, ``YYYY/MM/DD`` or ``MM/DD/YYYY``; else null."""
-    t = strip_ws(c)
+    """Date from a year-first form with ``-``, ``/``, ``.`` or nothing between, or ``MM/DD/YYYY``; else null.
+
+    Months and days may lack their zero, and a time of midnight may follow.
+    """
+    t = F.regexp_replace(strip_ws(c), MIDNIGHT, "")
     out = None
     for shape, fmt in FEED_DATE_FORMS:
         parsed = F.try_to_date(t, fmt)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickgrid.config import DEFAULT, HeatmapConfig
 from tickgrid.operators import frames as frame_ops
 from tickgrid.operators import heatmap, prefs
-from tickgrid.operators.ticks import STOCK_DAY
+from tickgrid.operators.ticks import STOCK_DAY, tick_files
 from tickgrid.plans.store import TableStore, new_version, path_exists
 
 CELL_COLUMNS = ["stock_id", "trade_date", "slot", "channel", "y", "x", "n", "pixel"]
@@ -189,70 +189,36 @@ def resume_build(
     )
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    """Write ``df`` replacing exactly the ``trade_date`` partitions it holds (dynamic overwrite)."""
-    df.hint("rebalance", "trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "trade_date"
-    ).parquet(path)
-
-
 def daily_incremental(
-    spark: SparkSession, trade_ticks: DataFrame, raw_prev_closes: DataFrame, root: str, config: HeatmapConfig = DEFAULT
+    spark: SparkSession,
+    trade_ticks: DataFrame,
+    raw_prev_closes: DataFrame,
+    root: str,
+    config: HeatmapConfig = DEFAULT,
+    days_per_pass: int = 50,
 ) -> DataFrame:
-    """One build pass per trade date in ascending order; each pass replaces its own date.
+    """Build trade dates in ascending order, each replacing what is stored for it.
 
-    Ticks are first landed partitioned by their path date, so a pass reads one
-    partition.  Cells, metadata and status are date-partitioned tables written
-    with dynamic partition overwrite, so repeating a pass replaces that date
-    and nothing else.  Returns per date: files, ok files, cells, counted ticks.
+    A pass rebuilds its dates from the current ticks and closes, also to nothing.
+    A nightly run has one new date; when many are due, ``days_per_pass`` of them
+    share a pass and with it the fixed cost of its jobs.  Returns per date: files,
+    ok files, cells, counted ticks.
     """
     config.validate()
-    root = root.rstrip("/")
-    clean = prefs.clean_prev_closes(raw_prev_closes)
-    prefs_path = f"{root}/prev_closes"
-    _overwrite_dates(clean, prefs_path)
-    stored = spark.read.parquet(prefs_path)
-    keys = heatmap.file_map(trade_ticks, stored, config).select("source_file", "trade_date")
-    by_date = f"{root}/ticks_by_date"
-    if not path_exists(spark, by_date):
-        dated = trade_ticks.join(keys.where(F.col("trade_date").isNotNull()), "source_file")
-        dated.write.partitionBy("trade_date").parquet(by_date)
-    dates = [
-        r["trade_date"]
-        for r in spark.read.parquet(by_date).select("trade_date").distinct().orderBy("trade_date").collect()
-    ]
-    for d in dates:
-        day = spark.read.parquet(by_date).where(F.col("trade_date") == F.lit(d)).drop("trade_date")
-        day_prefs = stored.where(F.col("trade_date") == F.lit(d))
-        # The day's file map (one row per file) feeds all three writes, so it
-        # is materialised once; the counters are recomputed by two of them.
-        fmap = heatmap.file_map(day, day_prefs, config).checkpoint()
-        counters = heatmap.file_counters(day)
-        cells = heatmap.cells_from_bins(heatmap.counted_tick_bins(day, fmap, config), config)
-        _overwrite_dates(cells.select(*CELL_COLUMNS), f"{root}/cells")
-        _overwrite_dates(heatmap.heatmap_metadata(fmap, counters, config), f"{root}/metadata")
-        _overwrite_dates(heatmap.file_status(fmap, counters), f"{root}/status")
-    # Each pass replaced only its own date, so the stored tables now hold
-    # exactly what every pass wrote; summarise them once for all dates.
-    passed = spark.read.parquet(by_date).select("trade_date").distinct()
-    status = spark.read.parquet(f"{root}/status").join(passed, "trade_date")
-    per_status = status.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("ok_files")
-    )
-    per_cells = (
-        spark.read.parquet(f"{root}/cells")
-        .join(passed, "trade_date")
-        .groupBy("trade_date")
-        .agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("counted_ticks"))
-    )
-    out = per_status.join(per_cells, "trade_date", "left")
-    return out.select(
-        "trade_date",
-        F.col("files").cast("long"),
-        F.col("ok_files").cast("long"),
-        F.coalesce("cells", F.lit(0)).cast("long").alias("cells"),
-        F.coalesce("counted_ticks", F.lit(0)).cast("long").alias("counted_ticks"),
-    )
+    store = TableStore(spark, root)
+    upsert_prev_closes(store, raw_prev_closes)
+    files = tick_files(trade_ticks).select("source_file", "trade_date").where(F.col("trade_date").isNotNull()).checkpoint()
+    dates = [r["trade_date"] for r in files.select("trade_date").distinct().orderBy("trade_date").collect()]
+    for at in range(0, len(dates), days_per_pass):
+        due = files.where(F.col("trade_date").isin(dates[at : at + days_per_pass]))
+        build_files(spark, store, trade_ticks, config, files=due, replace_dates=due)
+    status, cells = store.read("status"), store.read("cells")
+    if status is None or cells is None:
+        return spark.createDataFrame([], "trade_date date, files long, ok_files long, cells long, counted_ticks long")
+    per_status = (status.join(files.select("source_file"), "source_file", "left_semi").groupBy("trade_date")
+                  .agg(F.count("*").alias("files"), F.count_if(F.col("status") == "ok").alias("ok_files")))
+    per_cells = cells.groupBy("trade_date").agg(F.count("*").alias("cells"), F.sum("n").alias("counted_ticks"))
+    return per_status.join(per_cells, "trade_date", "left").fillna(0, ["cells", "counted_ticks"])
 
 
 def export_frames(spark: SparkSession, root: str, config: HeatmapConfig = DEFAULT, stock_days: DataFrame | None = None) -> DataFrame:
@@ -298,7 +264,6 @@ def write_audit_reports(spark: SparkSession, trade_ticks: DataFrame, out: str, k
 def write_frequency_reports(spark: SparkSession, trade_ticks: DataFrame, out: str) -> DataFrame:
     """Trade-frequency reports: per-file profile as CSV with a header and the spread across files."""
     from tickgrid.operators import frequency
-    from tickgrid.operators.ticks import tick_files
 
     files = tick_files(trade_ticks)
     profile = frequency.trade_frequency_profile(frequency.trades_per_minute(trade_ticks), files).checkpoint()

@@ -3,7 +3,7 @@
 Layout under a root folder::
 
     <root>/<table>/trade_date=<d>/v=<version>/part-*.parquet   data
-    <root>/_manifest/<table>/part-*.parquet                     (trade_date, v) commits
+    <root>/_manifest/<table>/part-*.parquet                     (trade_date, v, columns) commits
 
 A write never touches existing files: it adds a new version folder for every
 date it changes, then appends one manifest row per date.  The current version
@@ -15,11 +15,13 @@ so a partial rebuild keeps the other stocks of that date.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DATE = "trade_date"
 VERSION = "v"
@@ -57,17 +59,19 @@ class TableStore:
         m = self.spark.read.parquet(self.manifest_path(table))
         return m.groupBy(DATE).agg(F.max(VERSION).alias(VERSION))
 
-    def read(self, table: str, schema: str | None = None) -> DataFrame | None:
-        """Rows of the current version of every date, or None before the first commit."""
+    def read(self, table: str) -> DataFrame | None:
+        """Rows of the current version of every date, or None before the first commit.
+
+        Columns come from the latest commit, so a table without any rows reads as empty.
+        """
         if not self.exists(table):
             return None
-        cur = self.current_versions(table)
-        reader = self.spark.read.option("basePath", self.table_path(table))
-        if schema is not None:
-            reader = reader.schema(schema)
-        if not path_exists(self.spark, self.table_path(table)):
+        latest = self.spark.read.parquet(self.manifest_path(table)).agg(F.max_by("columns", VERSION)).first()[0]
+        if latest is None or not path_exists(self.spark, self.table_path(table)):
             return None
-        data = reader.parquet(self.table_path(table))
+        cur = self.current_versions(table)
+        schema = T.StructType.fromJson(json.loads(latest)).add(VERSION, "string")
+        data = self.spark.read.option("basePath", self.table_path(table)).schema(schema).parquet(self.table_path(table))
         keep = data.join(cur, [data[DATE].eqNullSafe(cur[DATE]), data[VERSION] == cur[VERSION]], "left_semi")
         return keep.drop(VERSION).withColumn(DATE, F.col(DATE).cast("date"))
 
@@ -76,11 +80,11 @@ class TableStore:
 
         ``replaced_keys`` carries ``key`` plus ``trade_date``; keys may be
         replaced by nothing (their rows disappear).  Only the dates of
-        ``replaced_keys`` and ``rows`` get a new version.  Returns the version.
+        ``replaced_keys`` get a new version, and ``rows`` hold no others.  Returns the version.
         """
         version = new_version()
         keys = replaced_keys.select(*dict.fromkeys([*key, DATE])).distinct()
-        dates = keys.select(DATE).unionByName(rows.select(DATE)).distinct()
+        dates = keys.select(DATE).distinct()
         cols = rows.columns
         merged = rows
         current = self.read(table)
@@ -94,6 +98,6 @@ class TableStore:
         # splits an oversized date over several tasks.
         out = merged.withColumn(VERSION, F.lit(version)).hint("rebalance", DATE)
         out.write.mode("append").partitionBy(DATE, VERSION).parquet(self.table_path(table))
-        commits = dates.withColumn(VERSION, F.lit(version)).withColumn("committed_at", F.current_timestamp())
+        commits = dates.withColumns({VERSION: F.lit(version), "columns": F.lit(rows.schema.json()), "committed_at": F.current_timestamp()})
         commits.coalesce(1).write.mode("append").parquet(self.manifest_path(table))
         return version
