@@ -160,7 +160,9 @@ def test_quality_rules(spark, docs, empty):
     assert not got[100]["kept"] and got[101]["kept"]
 
 
-def test_near_duplicates_match_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("block", [512, 4])
+def test_near_duplicates_match_brute_force(spark, docs, empty, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     random = np.random.default_rng(6)
     rows = []
     for group in range(12):
