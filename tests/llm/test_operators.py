@@ -160,9 +160,8 @@ def test_quality_rules(spark, docs, empty):
     assert not got[100]["kept"] and got[101]["kept"]
 
 
-@pytest.mark.parametrize("block", [512, 4])
-def test_near_duplicates_match_brute_force(spark, docs, empty, monkeypatch, block):
-    monkeypatch.setattr(near_dedup, "BLOCK", block)
+def test_near_duplicates_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)  # so that buckets are cut
     random = np.random.default_rng(6)
     rows = []
     for group in range(12):
@@ -181,6 +180,9 @@ def test_near_duplicates_match_brute_force(spark, docs, empty, monkeypatch, bloc
         group = joined
     got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), words=2))
     assert {i: r["component_id"] for i, r in got.items()} == group
+
+
+def test_near_duplicates_of_odd_rows(docs, empty):
     odd = near_dedup.near_duplicates(docs, words=2).collect()
     assert len(odd) == len(ROWS)
     assert {r["doc_id"] for r in odd if not r["kept"]} == {2, 3}
