@@ -228,6 +228,17 @@ def test_questions_with_other_values(spark, docs, empty):
     assert decontamination.find_questions(empty, benchmark).count() == 0
 
 
+def test_questions_with_words_put_in_or_left_out(spark):
+    # Made-up questions.
+    item = "after lunch Ann sold nine red kites at the old market and then walked home along the river because Ann wanted to rest"
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    texts = [item.replace("market and", "market square and"), item.replace("and then", "and"), item.replace("Ann", "Mary Jane"),
+             item.replace("Ann", "Mary", 1).replace("Ann", "Tom"), "we saw nine red kites at the old market and then nothing else of note came up all day long"]
+    docs = spark.createDataFrame([(i, f"so it went that {t} for a while", "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["matched"] for r in decontamination.find_questions(docs, benchmark).collect()}
+    assert set(got) == {0, 1, 2} and got[0] == 23 and got[1] == 22 and got[2] == 23
+
+
 def test_token_counts_use_the_cache(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
