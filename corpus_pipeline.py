@@ -19,24 +19,41 @@ from tickgrid.llm.sharding import assign_shards
 from tickgrid.session import job_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), how)
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` stored with a number for each row, and the same with that number as doc_id.
+
+    A doc_id may be missing or repeated, so that verdicts are joined by row.
+    """
+    path = job_dir(spark, "numbered", uuid.uuid4().hex)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return rows, rows.withColumn("doc_id", F.col("_row")).drop("_row")
+
+
+def _only(rows: DataFrame, numbers: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(numbers, "_row", how).drop("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _only(docs, judge(docs).filter("kept"))
+    rows, by_row = _numbered(spark, docs)
+    return _only(rows, judge(by_row).filter("kept").select(F.col("doc_id").alias("_row")))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles, similarity 0.8)."""
-    return _only(docs, near_duplicates(docs).filter("kept"))
+    """One document of each group of near-duplicates (five-word shingles, similarity 0.8), that with the lowest doc_id."""
+    rows, by_row = _numbered(spark, docs)
+    groups = near_duplicates(by_row).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return _only(rows, first.select("_row"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without questions of the folder's benchmark."""
-    found = find_questions(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _only(docs, found.select("doc_id").distinct(), "left_anti")
+    rows, by_row = _numbered(spark, docs)
+    found = find_questions(by_row, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _only(rows, found.select(F.col("doc_id").alias("_row")).distinct(), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickgrid.llm import decontamination, line_dedup, mixing, near_dedup, quality_classifier, quality_rules, secret_scan, sharding, token_counts
 from tickgrid.llm.gated_model import GatedModel, Lanes, Shape, Trainer
 from tickgrid.llm.likelihood import log_likelihoods
@@ -239,6 +240,18 @@ def test_questions_with_words_put_in_or_left_out(spark):
     assert set(got) == {0, 1, 2} and got[0] == 23 and got[1] == 22 and got[2] == 23
 
 
+def test_stages_judge_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    good, other = (" ".join(f"{w}{i}" for i in range(30)) for w in ("term", "word"))
+    question = "which of these small birds can also swim under cold water for more than one minute"  # made up
+    rows = [(None, good, "s", 0), (1, other, "s", 0), (1, "# " * 20, "s", 0), (1, other, "s", 0), (None, f"{good[:60]} {question}", "s", 0)]
+    spark.createDataFrame([(1, question)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    texts = lambda df: Counter(r["text"] for r in df.collect())
+    assert texts(corpus_pipeline.keep_good(spark, docs, "")) == Counter({good: 1, other: 2, rows[4][1]: 1})
+    assert texts(corpus_pipeline.keep_first_copies(spark, docs.filter("text not like '#%'"), "")) == Counter({good: 1, other: 1, rows[4][1]: 1})
+    assert texts(corpus_pipeline.drop_benchmark(spark, docs, str(tmp_path))) == Counter({good: 1, other: 2, rows[2][1]: 1})
+
+
 def test_token_counts_use_the_cache(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
