@@ -216,6 +216,17 @@ def test_classifier_on_held_out_rows(spark, docs, empty):
     assert quality_classifier.classify(empty).count() == 0
 
 
+def test_classifier_with_hardly_any_labels(spark):
+    random = np.random.default_rng(8)
+    plain = [f"common{i}" for i in range(200)]
+    # Made-up texts: every fifth is abusive.
+    rows = [(i, " ".join([*random.choice(plain, 40), *(["idiot", "stupid", "pathetic"] if i % 5 == 0 else ["fine"])]), "s", 0) for i in range(600)]
+    texts = spark.createDataFrame(rows, SCHEMA)
+    for labels in ([(1, 0, 1)], [(10**6, 1, 0)]):  # one label, and one of no document here
+        got = by_id(quality_classifier.classify(texts, spark.createDataFrame(labels, "doc_id bigint, toxic int, quality int")))
+        assert np.mean([got[i]["kept"] == (i % 5 != 0) for i in got]) > 0.97
+
+
 def test_questions_with_other_values(spark, docs, empty):
     items = [(1, "If a train covers 120 km in 3 hours and then 80 km in 2 hours, how far does it go"), (2, "tiny item of five words"), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")

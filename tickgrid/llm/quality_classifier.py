@@ -133,7 +133,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
 
     ``labels`` (doc_id, toxic, quality; 0 or 1) may cover any part of the rows.  A row is
     kept if both likelihoods are under one half.  Votes are counted over all rows; the
-    scorers learn from up to about ``sample_rows`` rows, labelled ones if there are any,
+    scorers learn from up to about ``sample_rows`` rows, labelled ones before others,
     chosen by their doc_id.  Rows stay one to one.  Texts without words, or null, have no
     likelihoods and are not kept.  Rows without a doc_id are judged but never train.
     """
@@ -163,10 +163,13 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
         counts = np.bincount(patterns[name].to_numpy(), patterns["n"].to_numpy(), minlength=3 << LABELLERS[name]) if total else np.ones(3 << LABELLERS[name])
         beliefs[name] = expect_bad(np.arange(len(counts)), counts, LABELLERS[name])
 
+    # Labelled documents come first; others fill the sample, with the likelihoods that their votes give.
+    abuse, junk = (patterns[x].to_numpy() >> LABELLERS[x] for x in names)
+    labelled = int(patterns["n"].to_numpy()[(abuse > 0) | (junk > 0)].sum()) if total else 0
+    odds = F.when(F.col("abuse_label") + F.col("junk_label") > 0, sample_rows / max(labelled, 1)).otherwise(max(sample_rows - labelled, 0) / max(total - labelled, 1))
     # Training rows are few by construction, so that sending their ids to every task is safe.
-    labelled = labels.count()
-    pool = labels if labelled else docs.filter("doc_id is not null").select(F.col("doc_id").alias("label_id"), *(F.lit(0).cast("long").alias(f"{x}_label") for x in names))
-    chosen = pool.filter(uniform("label_id", F.lit(8)) < sample_rows / max(labelled or total, 1))
+    chosen = (docs.filter("doc_id is not null").select(F.col("doc_id").alias("label_id")).distinct().join(labels, "label_id", "left")
+              .fillna(0, [f"{x}_label" for x in names]).filter(uniform("label_id", F.lit(8)) < odds))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
