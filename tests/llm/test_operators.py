@@ -251,6 +251,17 @@ def test_questions_with_words_put_in_or_left_out(spark):
     assert set(got) == {0, 1, 2} and got[0] == 23 and got[1] == 22 and got[2] == 23
 
 
+def test_questions_at_every_place_and_full_of_values(spark):
+    # Made-up questions: one with its eighth word changed, and exact copies of numbers and of a title.
+    plain = "which of these small birds can also swim under cold water for more than one minute"
+    items = [(1, plain), (2, "3 5 7 9 11 13 15 17 19 21"), (3, "The Long Road To Green Hill And Back Home Again"), (4, "War And Peace")]
+    docs = [(i, "well " * i + plain.replace("also", "never"), "s", 0) for i in range(3)]
+    docs += [(10, "go on with 3 5 7 9 11 13 15 17 19 21 please", "s", 0), (11, "go on with 4 5 6 9 12 13 16 17 20 21 please", "s", 0),
+             (12, "she read The Long Road To Green Hill And Back Home Again today", "s", 0), (13, "she read War And Peace, then slept", "s", 0)]
+    got = decontamination.find_questions(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(0, 1), (1, 1), (2, 1), (10, 2), (12, 3), (13, 4)}
+
+
 def test_stages_judge_rows_with_missing_and_repeated_ids(spark, tmp_path):
     good, other = (" ".join(f"{w}{i}" for i in range(30)) for w in ("term", "word"))
     question = "which of these small birds can also swim under cold water for more than one minute"  # made up

@@ -56,14 +56,20 @@ def _windows(tokens: Column, raw: Column, size: int) -> Column:
     names, so that their hash is that of the text's own words.
     """
 
-    def key(at: Column) -> Column:
-        window = F.slice(tokens, at + 1, size)
-        literal = F.array_remove(F.array_remove(F.array_remove(window, "<num>"), "<name>"), "<unit>")
+    literal = lambda found: F.array_remove(F.array_remove(F.array_remove(found, "<num>"), "<name>"), "<unit>")
+    least = F.least(F.lit(size), F.size(tokens))
+
+    def by_template(at: Column) -> Column:
+        return F.xxhash64(F.slice(tokens, at + 1, size))
+
+    def by_either(at: Column) -> Column:
         own = F.transform(F.slice(raw, at + 1, size), lambda w: bare(F.lower(w)))
-        return F.when(2 * F.size(literal) < F.least(F.lit(size), F.size(tokens)), F.xxhash64(own)).otherwise(F.xxhash64(window))
+        return F.when(2 * F.size(literal(F.slice(tokens, at + 1, size))) < least, F.xxhash64(own)).otherwise(by_template(at))
 
-    last = F.greatest(F.size(tokens) - size, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(at.alias("at"), key(at).alias("hash")))
+    places = F.sequence(F.lit(0), F.greatest(F.size(tokens) - size, F.lit(0)))
+    hashed = lambda key: F.transform(places, lambda at: F.struct(at.alias("at"), key(at).alias("hash")))
+    # Most texts hold too few placeholders for any such window, which spares the look at each.
+    return F.when(2 * (F.size(tokens) - F.size(literal(tokens))) > least, hashed(by_either)).otherwise(hashed(by_template))
 
 
 def _aligned(item: Column, tokens: Column, start: Column, reach: Column) -> Column:
