@@ -134,6 +134,18 @@ def test_secrets(docs, empty):
     assert secret_scan.secret_spans(empty).count() == 0
 
 
+def test_secrets_with_escapes_of_any_length_and_in_many_parts():
+    # Made-up credentials.
+    random = np.random.default_rng(5)
+    long = "".join(random.choice(list("ABCDEFGHabcdefgh0123456789"), 9000))
+    escaped = r"Zx81\"kQpw77\/LmNv02"
+    pieces = [f"p{i}Q{i * 7919 % 1000}z" for i in range(20)]
+    joined = "part = " + " + ".join(f'"{x}"' for x in pieces) + "\nsigning_secret = part"
+    for text, wanted in ((f'pwd = "{escaped}"', [escaped]), (f'credential = "{long}"', [long]), (f"private_key: {long}\n", [long]), (joined, pieces)):
+        found = {text[s:e] for s, k, e in secret_scan.find_spans(text) if secret_scan.KINDS[k] == "literal"}
+        assert found == set(wanted)
+
+
 def test_shared_lines(docs, empty):
     got = by_id(line_dedup.drop_shared_lines(docs))
     assert got[1]["n_dropped"] == 0 and got[2]["text"] == "" and got[2]["n_dropped"] == 2

@@ -28,12 +28,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 # One statement: a name, an assignment mark, then string literals joined by +, or a bare value.
+# Quoted text may hold escapes.  Values have any length: possessive matching reads each once.
+QUOTED = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
 STATEMENT = re.compile(
     r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]{0,63}+)["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    r"""(?P<value>(?:"[^"\\\n]{0,4096}+"|'[^'\\\n]{0,4096}+')(?:[ \t]*\+[ \t]*(?:"[^"\\\n]{0,4096}+"|'[^'\\\n]{0,4096}+'|[A-Za-z_][A-Za-z0-9_.]{0,63}+))*|[^\s"',;(){}\[\]]{1,4096}+)""",
+    rf"""(?P<value>{QUOTED}(?:[ \t]*\+[ \t]*(?:{QUOTED}|[A-Za-z_][A-Za-z0-9_.]{{0,63}}+))*|[^\s"',;(){{}}\[\]]++)""",
     re.A,
 )
-PART = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([^\s"'+]+)""", re.A)
+PART = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'+]+)""", re.A)
 NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z", re.A)
 
 # Weights of the words within a name: how strongly each says that the value is a secret.
@@ -44,6 +46,8 @@ NAME_WEIGHTS = {
 }
 # Words that mark a value as a sample or a reference instead of a secret.
 PLACEHOLDERS = ("example", "changeme", "placeholder", "your", "xxxx", "****", "<", "${", "{{", "none", "null", "true", "false")
+# Values beyond this length hold such words by chance.
+LONG_VALUE = 256
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 LIMIT = 4.0
 
@@ -62,7 +66,7 @@ def name_score(name: str) -> float:
 def literal_score(value: str) -> float:
     """How much a value looks like a secret: 0 for short or sample values, up to 3."""
     low = value.lower()
-    if len(value) < 8 or " " in value or any(p in low for p in PLACEHOLDERS):
+    if len(value) < 8 or " " in value or len(value) <= LONG_VALUE and any(p in low for p in PLACEHOLDERS):
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(3.0, entropy(value) / 2 + (kinds >= 3) * 0.5)
@@ -74,19 +78,19 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     A value that is itself a name passes the literal of that name on, in text
     order, so ``k = "..."; password = k`` scores the literal by ``password``.
     """
-    known: dict[str, list[tuple[int, int, str]]] = {}
+    known: dict[str, dict[tuple[int, int, str], None]] = {}
     best: dict[tuple[int, int], float] = {}
     for m in STATEMENT.finditer(text):
-        parts: list[tuple[int, int, str]] = []
+        parts: dict[tuple[int, int, str], None] = {}  # distinct, in order
         base = m.start("value")
         for p in PART.finditer(m["value"]):
             group = p.lastindex
             if group == 3 and p[3] in known:
-                parts += known[p[3]]
+                parts.update(known[p[3]])
             elif p[group]:
-                parts.append((base + p.start(group), base + p.end(group), p[group]))
+                parts[base + p.start(group), base + p.end(group), p[group]] = None
         name = m["name"]
-        known[name] = parts[:16]
+        known[name] = parts
         sensitive = name_score(name)
         if not sensitive or not parts:
             continue
