@@ -211,6 +211,13 @@ def test_shards_are_even(docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_pairs_of_copies_share_a_shard(spark):
+    pairs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.floor(F.col("id") / 2)).alias("text"))
+    got = sharding.assign_shards(pairs)
+    split = got.groupBy("text_crc32").agg(F.count_distinct("shard").alias("shards")).filter("shards > 1").count()
+    assert split < 0.03 * 3000
+
+
 def test_classifier_on_held_out_rows(spark, docs, empty):
     random = np.random.default_rng(7)
     plain = [f"common{i}" for i in range(200)]

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tickgrid.llm.running import total_before, uniform
 from tickgrid.session import shared_dir
 
+# Groups up to this size are moved as a whole when a shard is too full.
+SMALL_GROUP = 64
+
 
 def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 3, slack: float = 0.25) -> DataFrame:
     """Shard and slot for every row of ``docs`` (doc_id, text); row counts of shards differ by one at most.
@@ -26,15 +29,16 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 3, slack: flo
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("group"))
-    sizes = rows.groupBy("group").agg(F.count("*").alias("members")).filter("members > 1").select("group", F.lit(True).alias("linked"))
-    rows = (rows.join(sizes, "group", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    sizes = rows.groupBy("group").agg(F.count("*").alias("members")).filter("members > 1")
+    rows = (rows.join(sizes, "group", "left").withColumn("linked", F.col("members").isNotNull())
             .withColumn("shard", F.pmod(F.xxhash64("group", "doc_id"), F.lit(shards)).cast("int")).checkpoint())
     total = rows.count()
     room = total / shards * (1 + slack)
     numbers = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     for turn in range(rounds):
         held = rows.filter("linked").groupBy("group", "shard").agg(F.count("*").alias("n"))
-        best = held.groupBy("group").agg(F.max(F.struct("n", (-F.col("shard")).alias("low")))["low"].alias("low")).select("group", (-F.col("low")).alias("goal"))
+        # Ties go to a shard chosen by chance for each group, as one shard for all would soon be full.
+        best = held.groupBy("group").agg(F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))["shard"].alias("goal"))
         aims = rows.join(best, "group", "left").withColumn("goal", F.coalesce("goal", "shard"))
         filled = rows.groupBy("shard").agg(F.count("*").alias("filled"))
         wanted = aims.filter("goal <> shard").groupBy(F.col("goal").alias("shard")).agg(F.count("*").alias("wanted"))
@@ -43,9 +47,11 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 3, slack: flo
         moves = (F.col("goal") != F.col("shard")) & (uniform("doc_id", F.lit(turn)) < F.coalesce("odds", F.lit(0.0)))
         rows = (aims.join(F.broadcast(odds), "goal", "left").withColumn("shard", F.when(moves, F.col("goal")).otherwise(F.col("shard")))
                 .drop("goal", "odds").checkpoint())
-    # Linked rows come first in a shard, so that rows without links are the ones to leave a full shard.
-    place = uniform("doc_id", F.lit(rounds))
-    ranked = total_before(rows.withColumn("place", (place + F.when(F.col("linked"), 0.0).otherwise(1.0)) / 2).withColumn("one", F.lit(1)),
+    # Large groups come first in a shard, then small ones, so that rows without links are the first to leave a full
+    # shard, and then whole groups.  Rows of a large group are spread, as they would be one task otherwise.
+    small = F.coalesce(F.col("members") <= SMALL_GROUP, F.lit(False))
+    place = F.when(small, uniform("group", F.lit(rounds))).otherwise(uniform("doc_id", F.lit(rounds)))
+    ranked = total_before(rows.withColumn("place", (place + F.when(small, 1.0).when(F.col("linked"), 0.0).otherwise(2.0)) / 3).withColumn("one", F.lit(1)),
                           "shard", "place", "one", "slot")
     quota = F.lit(total // shards) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
     ranked = ranked.withColumn("over", F.col("slot") >= quota).checkpoint()
