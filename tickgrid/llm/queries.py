@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickgrid.llm.alignment import align
+from tickgrid.llm.bpe import encode
 from tickgrid.llm.decontamination import find_questions
 from tickgrid.llm.likelihood import log_likelihoods
 from tickgrid.llm.line_dedup import drop_shared_lines
@@ -24,6 +26,8 @@ from tickgrid.llm.token_counts import count_tokens
 from tickgrid.session import job_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
 
 
@@ -31,6 +35,10 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by a recurrent model and by word counts; one document in seven is held out."""
     seventh = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7))
@@ -93,5 +101,18 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document; the table of stored counts starts out empty, so each call encodes all contents."""
-    counts = count_tokens(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), job_dir(spark, "token-counts", uuid.uuid4().hex))
+    counts = count_tokens(_documents(spark, folder), _tokenizer(TOKENIZER), job_dir(spark, "token-counts", uuid.uuid4().hex))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text that they decode to."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encode(_documents(spark, folder), _tokenizer(TOKENIZER)).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are in all documents."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align(_documents(spark, folder), _tokenizer(BYTE_LEVEL_TOKENIZER), _tokenizer(PIECE_TOKENIZER), digest).withColumnRenamed("groups", "groups_sha256")
