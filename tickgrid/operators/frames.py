@@ -92,3 +92,44 @@ def next_frame_loss_persistence(pairs: DataFrame) -> DataFrame:
     )
     agg = per.groupBy(*STOCK_DAY).agg(F.sum("l").alias("l"), F.sum("c").alias("changed"), F.sum("k").alias("k"))
     return agg.select(*STOCK_DAY, (F.col("l") / F.col("k")).alias("loss"), F.col("changed").cast("long"))
+
+
+def clean_forecasts(forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Forecast cells inside the frame and the session, the greatest ``forecast_id`` of each position.
+
+    Rows whose pixel is null, NaN or outside [0, 1] are left out first, so that an earlier good value counts.
+    """
+    inside = (F.col("slot").between(0, config.t_slots - 2) & F.col("channel").between(0, config.channels - 1)
+              & F.col("y").between(0, config.height - 1) & F.col("x").between(0, config.width - 1))
+    good = forecasts.where(inside & F.col("pixel").between(0.0, 1.0) & ~F.isnan("pixel"))
+    last = good.groupBy(*STOCK_DAY, "slot", "channel", "y", "x").agg(F.max_by("pixel", "forecast_id").alias("pixel"))
+    return last
+
+
+def next_frame_loss_by_slot(cells: DataFrame, built: DataFrame, forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Mean next-frame loss of given forecasts and of an unchanged frame, for each slot that has a next one.
+
+    Scored are stock-days of ``built`` with at least one usable forecast.  The loss works on
+    stored cells: a position without a cell is 0 in the frame, so only positions with a cell in
+    the frame, the next one or the forecast can have an error, and dense frames aren't needed.
+    Columns: slot, stock_days, model_loss, persistence_loss; null losses when nothing is scored.
+    """
+    given = clean_forecasts(forecasts, config)
+    scored = built.select(*STOCK_DAY).join(given.select(*STOCK_DAY).distinct(), STOCK_DAY, "left_semi").distinct()
+    spot = [*STOCK_DAY, "slot", "channel", "y", "x"]
+    pixel, zero = F.col("pixel").cast("float").cast("double"), F.lit(0.0)
+
+    def errors(rows: DataFrame, slot: F.Column, model: F.Column, persistence: F.Column) -> DataFrame:
+        return rows.select(*STOCK_DAY, slot.cast("int").alias("slot"), "channel", "y", "x", model.alias("model"), persistence.alias("persistence"))
+
+    parts = errors(cells, F.col("slot") - 1, pixel, pixel).unionByName(errors(cells, F.col("slot"), zero, -pixel)).unionByName(
+        errors(given, F.col("slot"), -F.col("pixel"), zero))
+    last = config.t_slots - 2
+    errs = parts.where(F.col("slot").between(0, last)).join(scored, STOCK_DAY, "left_semi").groupBy(*spot).agg(
+        F.sum("model").alias("model"), F.sum("persistence").alias("persistence"))
+    loss = lambda d: F.when(F.abs(d) < 1, 0.5 * F.col(d) * F.col(d)).otherwise(F.abs(d) - 0.5)
+    sums = errs.groupBy("slot").agg(F.sum(loss("model")).alias("m"), F.sum(loss("persistence")).alias("p"))
+    slots = cells.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("slot"))
+    days = scored.agg(F.count("*").alias("stock_days"))
+    mean = lambda c: F.when(F.col("stock_days") > 0, F.coalesce(c, zero) / (F.col("stock_days") * config.frame_size))
+    return slots.join(sums, "slot", "left").crossJoin(days).select("slot", "stock_days", mean("m").alias("model_loss"), mean("p").alias("persistence_loss"))

@@ -77,6 +77,10 @@ def trade_frequency_summary(profile: DataFrame, all_files: DataFrame) -> DataFra
     )
 
 
+# Ranges that the values of a group are cut into for exact ranks.
+RANGES = 256
+
+
 def _long_metrics(profile: DataFrame) -> DataFrame:
     return profile.select(
         F.explode(
@@ -88,14 +92,19 @@ def _long_metrics(profile: DataFrame) -> DataFrame:
 def exact_quantiles(values: DataFrame, group: str, value: str, qs: tuple[float, ...], names: tuple[str, ...]) -> DataFrame:
     """Exact quantiles with linear interpolation at rank ``q*(n-1)``, per group.
 
-    Values are first collapsed to ``(group, value, count)``; a running count in
-    value order (a sort-based window that spills to disk) gives each distinct
-    value its rank range, and each quantile reads the values at the two ranks
-    around its position.  No group is ever held in one in-memory buffer.
+    Values are first collapsed to ``(group, value, count)`` and cut into ranges of
+    about equal size.  Counts of whole ranges and a running count within each
+    give every distinct value its ranks, and each quantile reads the values at the
+    two ranks around its position.  So no group passes through one task.
     """
     counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("hi", F.sum("c").over(w) - 1).withColumn("lo", F.col("hi") - F.col("c") + 1)
+    cuts = values.groupBy(group).agg(F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)]).alias("cuts"))
+    counted = counted.join(F.broadcast(cuts), group).withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col(value)))).drop("cuts")
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = counted.groupBy(group, "range").agg(F.sum("c").alias("s")).select(group, "range", F.coalesce(F.sum("s").over(earlier), F.lit(0)).alias("base"))
+    w = Window.partitionBy(group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("in_range", F.sum("c").over(w)).join(sums, [group, "range"])
+    ranked = ranked.withColumn("hi", F.col("base") + F.col("in_range") - 1).withColumn("lo", F.col("hi") - F.col("c") + 1)
     n = ranked.groupBy(group).agg(F.sum("c").alias("n"))
     pos = n.select(
         group,

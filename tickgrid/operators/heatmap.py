@@ -42,8 +42,12 @@ def file_map(trade_ticks: DataFrame, prefs: DataFrame, config: HeatmapConfig = D
 
     Undated files are kept with a null date so status reporting can see them.
     """
-    files = with_counted_flag(tick_files(trade_ticks))
     first = first_positive_prices(trade_ticks) if config.allow_fallback_pref else None
+    return map_files(with_counted_flag(tick_files(trade_ticks)), prefs, config, first)
+
+
+def map_files(files: DataFrame, prefs: DataFrame, config: HeatmapConfig = DEFAULT, first: DataFrame | None = None) -> DataFrame:
+    """``files`` (source_file, stock_id, trade_date, counted) with resolved pref, board and ``r_max``."""
     resolved = resolve_prefs(files, prefs, first, config.allow_fallback_pref)
     undated = (
         files.where(F.col("trade_date").isNull())

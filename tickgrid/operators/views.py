@@ -89,13 +89,17 @@ def dense_images(
     chosen = cells.where(F.col("channel").isin(channels))
     idx = pos + F.col("y") * config.width + F.col("x")
     sparse = chosen.groupBy(*STOCK_DAY, "slot").agg(
-        F.map_from_entries(F.collect_list(F.struct(idx.alias("k"), F.col("pixel").cast("float").alias("v")))).alias("m")
+        F.array_sort(F.collect_list(F.struct(idx.alias("k"), F.col("pixel").cast("float").alias("v")))).alias("cells")
     )
     grid = slot_grid(metadata, config).join(sparse, [*STOCK_DAY, "slot"], "left")
-    zero = F.lit(0.0).cast("float")
-    dense = F.when(
-        F.col("m").isNull(), F.array_repeat(zero, size)
-    ).otherwise(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at("m", i), zero)))
+
+    def zeros(n: F.Column | int) -> F.Column:
+        return F.array_repeat(F.lit(0.0).cast("float"), n)
+
+    # Each cell brings the zeros up to the next one, so a frame is filled in one pass.
+    following = lambda i: F.coalesce(F.get("cells", i + 1)["k"], F.lit(size))
+    filled = F.flatten(F.transform("cells", lambda c, i: F.concat(F.array(c["v"]), zeros(following(i) - c["k"] - 1))))
+    dense = F.when(F.col("cells").isNull(), zeros(size)).otherwise(F.concat(zeros(F.get("cells", F.lit(0))["k"]), filled))
     return grid.select(*STOCK_DAY, F.col("slot").cast("int"), dense.alias("pixels"))
 
 

@@ -9,14 +9,16 @@ smaller file never replaces it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
 from tickgrid.operators import frames as frame_ops
 from tickgrid.operators import heatmap, prefs
 from tickgrid.operators.ticks import STOCK_DAY, tick_files
-from tickgrid.plans.store import TableStore, new_version, path_exists
+from tickgrid.plans.ingest import TickIngest
+from tickgrid.plans.store import TableStore, complete_version, new_version, path_exists
+from tickgrid.sources import closes, drop
 
 CELL_COLUMNS = ["stock_id", "trade_date", "slot", "channel", "y", "x", "n", "pixel"]
 
@@ -56,8 +58,23 @@ def build_files(
     config.validate()
     ticks = trade_ticks if files is None else trade_ticks.join(files.select("source_file"), "source_file", "left_semi")
     fmap = heatmap.file_map(ticks, stored_prefs(store), config).checkpoint()
-    counters = heatmap.file_counters(ticks)
+    counters = heatmap.file_counters(ticks).checkpoint()
+    return store_build(store, ticks, fmap, counters, heatmap.file_status(fmap, counters), config, replace_dates)
 
+
+def store_build(
+    store: TableStore,
+    ticks: DataFrame,
+    fmap: DataFrame,
+    counters: DataFrame,
+    status: DataFrame,
+    config: HeatmapConfig = DEFAULT,
+    replace_dates: DataFrame | None = None,
+) -> DataFrame:
+    """Store cells, metadata and ``status`` of the files in ``fmap``; returns their stored status rows.
+
+    ``replace_dates`` works as in :func:`build_files`.
+    """
     rebuilt = fmap.where("counted").select("source_file", *STOCK_DAY)
     meta_now = store.read("metadata")
     if replace_dates is not None:
@@ -81,7 +98,6 @@ def build_files(
     meta = meta.join(built, STOCK_DAY).join(targets, STOCK_DAY, "left_semi")
     store.replace("metadata", meta, targets, STOCK_DAY)
 
-    status = heatmap.file_status(fmap, counters)
     store.replace("status", status, fmap.select("source_file", "trade_date"), ["source_file"])
     return store.read("status").join(fmap.select("source_file"), "source_file", "left_semi")
 
@@ -105,6 +121,62 @@ def build_heatmaps(
     return status
 
 
+def build_from_drop(
+    spark: SparkSession,
+    files: DataFrame,
+    root: str,
+    close_file: str | None = "*/pref_archive.parquet",
+    config: HeatmapConfig = DEFAULT,
+) -> DataFrame:
+    """Whole job straight from a raw file drop: ticks, closes, heatmaps and one status row per tick file.
+
+    ``close_file`` names the previous-close files to use, with ``*`` for any text, and
+    wins over discovery; None takes the file that discovery picks.  Close files in use
+    are no tick files.  Ticks are ingested into ``root`` first, so a run that
+    was stopped continues and files read before are not read again.  A stock-day is
+    built from the greatest readable file that has a close above zero.  Returns the
+    stored status rows; bad files get one and never stop the run.
+    """
+    config.validate()
+    used = closes.matching_files(files, close_file) if close_file else closes.pref_discover(files).where("chosen").select("path")
+    used = used.checkpoint()
+    scanned = drop.tick_file_scan(files, used).checkpoint()
+    ingest = TickIngest(spark, f"{root.rstrip('/')}/ingest")
+    ingest.run(files, scanned)
+
+    read = ingest.files().join(scanned.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    readable = F.col("reason").isNull()
+    greatest = F.max(F.when(readable, F.col("source_file"))).over(Window.partitionBy(*STOCK_DAY))
+    counted = readable & (F.col("source_file") == greatest)
+    listed = read.select("source_file", *STOCK_DAY, F.coalesce(counted, F.lit(False)).alias("counted"), "reason")
+    found = closes.load_pref_files(files, used).select(*STOCK_DAY, "pref").checkpoint()
+    fmap = heatmap.map_files(listed, found, config).checkpoint()
+    ticks = ingest.ticks().join(scanned.select(F.col("path").alias("source_file")), "source_file", "left_semi").select(
+        "source_file", F.col("seq").alias("line_no"), "time_text", "price", "volume", "side", F.lit(None).cast("timestamp").alias("landed_at"))
+    counters = heatmap.file_counters(ticks).checkpoint()
+    status = heatmap.file_status(fmap.drop("reason"), counters).join(
+        listed.where("reason = 'read_error'").select("source_file", F.lit(True).alias("_unread")), "source_file", "left")
+    unread = F.coalesce("_unread", F.lit(False))
+    status = status.withColumns({
+        "status": F.when(unread, "error").otherwise(F.col("status")), "reason": F.when(unread, "read_error").otherwise(F.col("reason")),
+        **{c: F.when(unread, 0).otherwise(F.col(c)).cast("long") for c in ("total_ticks", "out_of_session_count", "unknown_type_count")}}).drop("_unread")
+    store = TableStore(spark, root)
+    stored = store_build(store, ticks, fmap, counters, status, config)
+    heatmap.run_summary(stored).write.mode("errorifexists").parquet(f"{store.root}/reports/run_summary/{new_version()}")
+    return stored
+
+
+def stored_heatmaps(spark: SparkSession, trade_ticks: DataFrame, raw_prev_closes: DataFrame, root: str) -> TableStore:
+    """The heatmaps stored at ``root``, built first where no finished build is there.
+
+    A build that was stopped is done again: its tables are replaced as a whole.
+    """
+    finished = f"{root.rstrip('/')}/reports/run_summary"
+    if complete_version(spark, finished) is None:
+        build_heatmaps(spark, trade_ticks, raw_prev_closes, root)
+    return TableStore(spark, root)
+
+
 def rerun_dates(
     spark: SparkSession,
     trade_ticks: DataFrame,
@@ -165,8 +237,9 @@ def resume_build(
     done_path = f"{store.root}/_batches"
     if not store.exists("prev_closes"):
         upsert_prev_closes(store, raw_prev_closes)
-    plan_path = f"{store.root}/_batch_plan"
-    if not path_exists(spark, plan_path):
+    plan_path = complete_version(spark, f"{store.root}/_batch_plan")
+    if plan_path is None:
+        plan_path = f"{store.root}/_batch_plan/{new_version()}"
         batch_plan(trade_ticks, batch_files).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     done = set()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickgrid.config import DEFAULT, HeatmapConfig
-from tickgrid.operators import audit, frames, frequency, heatmap, prefs, reports, views
+from tickgrid.operators import audit, frames, frequency, heatmap, prefs, reports, stale, views
 from tickgrid.operators.ticks import tick_files, with_counted_flag
 from tickgrid.sources import tables
 
@@ -47,6 +47,10 @@ class TickTables:
     def metadata(self) -> DataFrame:
         return heatmap.heatmap_metadata(self.fmap, self.counters(), self.config)
 
+    def built(self) -> DataFrame:
+        """Keys, close, limit and board of every built stock-day, without counting ticks."""
+        return heatmap.built_files(self.fmap)
+
     def status(self) -> DataFrame:
         return heatmap.file_status(self.fmap, self.counters())
 
@@ -57,7 +61,7 @@ class TickTables:
         return reports.counted_lines(heatmap.counted_tick_bins(self.ticks, self.fmap, self.config))
 
     def frames(self) -> DataFrame:
-        return frames.heatmap_frames(self.cells(), self.metadata(), self.config)
+        return frames.heatmap_frames(self.cells(), self.built(), self.config)
 
     def per_minute(self) -> DataFrame:
         return frequency.trades_per_minute(self.ticks)
@@ -99,6 +103,12 @@ def file_status(spark: SparkSession, folder: str) -> DataFrame:
     return TickTables(spark, folder).status()
 
 
+def find_stale_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-days whose heatmap, built right after the close, late ticks, files or closes have outdated."""
+    t = TickTables(spark, folder)
+    return stale.find_stale_heatmaps(t.ticks, t.raw_prev_closes, t.config)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row of a heatmap run."""
     return heatmap.run_summary(TickTables(spark, folder).status())
@@ -168,13 +178,13 @@ def status_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def board_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per board and trading day: built stock-days, counted trades and data problems."""
     t = TickTables(spark, folder)
-    return reports.board_daily_activity(t.metadata(), t.quality())
+    return reports.board_daily_activity(t.built(), t.quality())
 
 
 def volume_bin_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Counted trades per board and volume bin over all built stock-days, to judge the volume bin edges."""
     t = TickTables(spark, folder)
-    return reports.volume_bin_profile(t.cells(), t.metadata())
+    return reports.volume_bin_profile(t.cells(), t.built())
 
 
 def limit_edge_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +196,7 @@ def limit_edge_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def daily_buy_sell_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock-day buy and sell counts and volumes with imbalance ratios."""
     t = TickTables(spark, folder)
-    return reports.daily_buy_sell_imbalance(t.counted_lines(), t.metadata())
+    return reports.daily_buy_sell_imbalance(t.counted_lines(), t.built())
 
 
 def slot_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +213,7 @@ def busiest_cells_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 def active_slots_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per built stock-day: active and empty slots, first and last active slot."""
     t = TickTables(spark, folder)
-    return reports.active_slots_per_day(t.cells(), t.metadata(), t.config)
+    return reports.active_slots_per_day(t.cells(), t.built(), t.config)
 
 
 def stock_day_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,52 +312,62 @@ def trade_frequency_by_board(spark: SparkSession, folder: str) -> DataFrame:
 # Views of stored heatmaps ------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Stored cells and metadata of the folder's heatmaps, which are built on first use and when the tables change."""
+    from tickgrid.plans import jobs
+    from tickgrid.plans.store import file_digest
+    from tickgrid.session import job_dir
+
+    t = TickTables(spark, folder)
+    inputs = file_digest(spark, *(tables.table_path(folder, name) for name in (tables.TRADE_TICKS, tables.PREV_CLOSES)))
+    store = jobs.stored_heatmaps(spark, t.ticks, t.raw_prev_closes, job_dir(spark, "heatmaps", inputs))
+    cells, metadata = store.read("cells"), store.read("metadata")
+    return t.cells() if cells is None else cells.select(*jobs.CELL_COLUMNS), t.metadata() if metadata is None else metadata
+
+
 def heatmap_slot_slice(spark: SparkSession, folder: str, slot: int = 1, channels=None) -> DataFrame:
     """One session slot of every heatmap."""
-    return views.heatmap_slot_slice(TickTables(spark, folder).cells(), slot, channels)
+    return views.heatmap_slot_slice(_stored(spark, folder)[0], slot, channels)
 
 
 def heatmap_slot_range(spark: SparkSession, folder: str, max_slots: int = 31, channels=None) -> DataFrame:
     """The first slots of every heatmap."""
-    return views.heatmap_slot_range(TickTables(spark, folder).cells(), max_slots, channels)
+    return views.heatmap_slot_range(_stored(spark, folder)[0], max_slots, channels)
 
 
 def buy_sell_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Buy minus sell image per stock-day and slot."""
-    return views.buy_sell_difference(TickTables(spark, folder).cells())
+    return views.buy_sell_difference(_stored(spark, folder)[0])
 
 
 def buy_sell_difference_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Buy minus sell image averaged over the whole day."""
-    return views.buy_sell_difference_mean(TickTables(spark, folder).cells())
+    return views.buy_sell_difference_mean(_stored(spark, folder)[0])
 
 
 def total_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Buy plus sell image per stock-day and slot."""
-    return views.total_activity(TickTables(spark, folder).cells())
+    return views.total_activity(_stored(spark, folder)[0])
 
 
 def total_activity_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Buy plus sell image averaged over the whole day."""
-    return views.total_activity_mean(TickTables(spark, folder).cells())
+    return views.total_activity_mean(_stored(spark, folder)[0])
 
 
 def difference_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Largest absolute buy-minus-sell value per slot image and of the day-mean image."""
-    t = TickTables(spark, folder)
-    return views.difference_extent(t.cells(), t.metadata(), t.config)
+    return views.difference_extent(*_stored(spark, folder))
 
 
 def frame_timeline(spark: SparkSession, folder: str, channel: int = 0) -> DataFrame:
     """One channel's images in slot order, empty minutes included."""
-    t = TickTables(spark, folder)
-    return views.frame_timeline(t.cells(), t.metadata(), channel, t.config)
+    return views.frame_timeline(*_stored(spark, folder), channel)
 
 
 def heatmap_read(spark: SparkSession, folder: str, first: str = "2024-03-01", last: str = "2024-03-31") -> DataFrame:
     """Heatmap cells of a date range with pref, limit and board of their stock-day."""
-    t = TickTables(spark, folder)
-    return views.heatmap_read(t.cells(), t.metadata(), first, last)
+    return views.heatmap_read(*_stored(spark, folder), first, last)
 
 
 # Dense frames ------------------------------------------------------------------------------
@@ -379,6 +399,12 @@ def next_frame_loss_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return frames.next_frame_loss_persistence(next_frame_pairs(spark, folder))
 
 
+def next_frame_loss_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-frame loss per session slot of the given forecasts, beside that of an unchanged frame."""
+    t = TickTables(spark, folder)
+    return frames.next_frame_loss_by_slot(t.cells(), t.built(), tables.frame_forecasts(spark, folder), t.config)
+
+
 # Raw file drops ----------------------------------------------------------------------------
 
 
@@ -410,11 +436,13 @@ def load_pref_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_tick_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tick file of a mixed raw drop as one typed tick table keyed by file and line."""
-    from tickgrid.sources import drop
+    """Every tick file of a mixed raw drop, read into a stored tick table keyed by file and line."""
+    from tickgrid.plans.ingest import TickIngest
 
     files, _, scanned = _drop(spark, folder)
-    return drop.ingest_tick_files(files, scanned)
+    ingest = TickIngest(spark, _job_root(spark, "ingest"))
+    ingest.run(files, scanned)
+    return ingest.ticks()
 
 
 def corpus_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,6 +472,16 @@ def build_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     return status.select(*heatmap.STATUS_COLUMNS)
 
 
+def build_heatmaps_from_drop(spark: SparkSession, folder: str, close_file: str | None = "*/pref_archive.parquet") -> DataFrame:
+    """Whole heatmap job straight from a raw file drop; returns the stored cells."""
+    from tickgrid.plans import jobs
+    from tickgrid.plans.store import TableStore
+
+    root = _job_root(spark, "build_from_drop")
+    jobs.build_from_drop(spark, tables.drop_files(spark, folder), root, close_file)
+    return TableStore(spark, root).read("cells").select(*jobs.CELL_COLUMNS)
+
+
 def rerun_heatmaps_for_dates(
     spark: SparkSession, folder: str, first: str = "2024-03-01", last: str = "2024-03-08"
 ) -> DataFrame:

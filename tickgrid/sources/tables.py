@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRADE_TICKS = "trade_ticks"
 PREV_CLOSES = "prev_closes"
 DROP_FILES = "drop_files"
+FRAME_FORECASTS = "frame_forecasts"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,3 +31,8 @@ def prev_closes(spark: SparkSession, folder: str) -> DataFrame:
 def drop_files(spark: SparkSession, folder: str) -> DataFrame:
     """A raw file drop as a binary-file listing: path, modification_time, length, content."""
     return read_table(spark, folder, DROP_FILES)
+
+
+def frame_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast cells of next-minute frames, one row per predicted cell."""
+    return read_table(spark, folder, FRAME_FORECASTS)
