@@ -10,7 +10,7 @@ import duckdb
 
 def duck(folder: str, sql: str):
     con = duckdb.connect()
-    for name in ("trade_ticks", "prev_closes", "drop_files"):
+    for name in ("trade_ticks", "prev_closes", "drop_files", "frame_forecasts"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

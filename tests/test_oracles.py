@@ -19,7 +19,8 @@ def test_matches_duckdb(spark, sf001, name):
                                   "load_prev_closes", "trade_frequency_profile", "data_quality_report",
                                   "daily_buy_sell_imbalance", "active_slots_per_day", "status_by_date",
                                   "busiest_cells_top_k", "out_of_session_by_stock_day", "board_daily_activity",
-                                  "volume_bin_profile"])
+                                  "volume_bin_profile", "find_stale_heatmaps", "next_frame_loss_by_slot",
+                                  "pref_coverage_by_date", "pixel_value_histogram", "buy_sell_difference_mean"])
 def test_matches_duckdb_on_odd_rows(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, odd, ORACLE_SQL[name])

@@ -23,6 +23,7 @@ from tickgrid.functions.keys import (
     date_from_path,
     normalize_stock_id,
     parse_feed_date,
+    parse_file_date,
     parse_number,
     stock_id_from_path,
     strip_ws,
@@ -38,6 +39,7 @@ __all__ = [
     "minute_of_day",
     "normalize_stock_id",
     "parse_feed_date",
+    "parse_file_date",
     "parse_number",
     "pixel_value",
     "price_bin_linear",

@@ -95,12 +95,16 @@ def date_from_path(path: Column | str) -> Column:
     return F.struct(date.alias("trade_date"), F.when(date.isNotNull(), rule).cast("int").alias("date_rule"))
 
 
-# Feed date forms, each gated by an exact shape so no parser guesses.
+# Date forms of the previous-close feed, each gated by an exact shape so no parser guesses.
 FEED_DATE_FORMS = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
     (r"^[0-9]{8}$", "yyyyMMdd"),
     (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
     (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+)
+# Close files come from many places and use more forms.
+FILE_DATE_FORMS = (
+    *FEED_DATE_FORMS,
     (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
     (r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$", "yyyy.M.d"),
@@ -108,17 +112,25 @@ FEED_DATE_FORMS = (
 MIDNIGHT = r"[ T]00:00(:00(\.0+)?)?$"
 
 
+def _parse_date(text: Column, forms: tuple[tuple[str, str], ...]) -> Column:
+    out = None
+    for shape, fmt in forms:
+        parsed = F.try_to_date(text, fmt)
+        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
+    return out
+
+
 def parse_feed_date(c: Column | str) -> Column:
+    """Date from ``YYYY-MM-DD``, ``YYYYMMDD``, ``YYYY/MM/DD`` or ``MM/DD/YYYY``; else null."""
+    return _parse_date(strip_ws(c), FEED_DATE_FORMS)
+
+
+def parse_file_date(c: Column | str) -> Column:
     """Date from a year-first form with ``-``, ``/``, ``.`` or nothing between, or ``MM/DD/YYYY``; else null.
 
     Months and days may lack their zero, and a time of midnight may follow.
     """
-    t = F.regexp_replace(strip_ws(c), MIDNIGHT, "")
-    out = None
-    for shape, fmt in FEED_DATE_FORMS:
-        parsed = F.try_to_date(t, fmt)
-        out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
-    return out
+    return _parse_date(F.regexp_replace(strip_ws(c), MIDNIGHT, ""), FILE_DATE_FORMS)
 
 
 # A plain decimal number: optional sign, digits with an optional fraction, and

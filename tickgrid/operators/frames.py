@@ -74,24 +74,10 @@ def next_frame_pairs(frames: DataFrame) -> DataFrame:
     return nxt.where(F.col("next_pixels").isNotNull()).select(*STOCK_DAY, "slot", "pixels", "next_pixels")
 
 
-def smooth_l1_sum(pred: F.Column, target: F.Column) -> F.Column:
-    """Sum over elements of smooth-L1: ``0.5*d^2`` if ``|d| < 1`` else ``|d| - 0.5``."""
-    d = F.zip_with(pred, target, lambda p, t: (t - p).cast("double"))
-    return F.aggregate(
-        d, F.lit(0.0).cast("double"), lambda acc, e: acc + F.when(F.abs(e) < 1, 0.5 * e * e).otherwise(F.abs(e) - 0.5)
-    )
-
-
-def next_frame_loss_persistence(pairs: DataFrame) -> DataFrame:
-    """Loss of predicting each frame unchanged: mean smooth-L1 per stock-day and changed elements."""
-    per = pairs.select(
-        *STOCK_DAY,
-        smooth_l1_sum(F.col("pixels"), F.col("next_pixels")).alias("l"),
-        F.size(F.filter(F.zip_with("pixels", "next_pixels", lambda a, b: a != b), lambda e: e)).alias("c"),
-        F.size("pixels").alias("k"),
-    )
-    agg = per.groupBy(*STOCK_DAY).agg(F.sum("l").alias("l"), F.sum("c").alias("changed"), F.sum("k").alias("k"))
-    return agg.select(*STOCK_DAY, (F.col("l") / F.col("k")).alias("loss"), F.col("changed").cast("long"))
+def smooth_l1(d: F.Column | str) -> F.Column:
+    """Smooth-L1 of an error: ``0.5*d^2`` if ``|d| < 1`` else ``|d| - 0.5``."""
+    d = F.col(d) if isinstance(d, str) else d
+    return F.when(F.abs(d) < 1, 0.5 * d * d).otherwise(F.abs(d) - 0.5)
 
 
 def clean_forecasts(forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
@@ -102,34 +88,88 @@ def clean_forecasts(forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> Da
     inside = (F.col("slot").between(0, config.t_slots - 2) & F.col("channel").between(0, config.channels - 1)
               & F.col("y").between(0, config.height - 1) & F.col("x").between(0, config.width - 1))
     good = forecasts.where(inside & F.col("pixel").between(0.0, 1.0) & ~F.isnan("pixel"))
-    last = good.groupBy(*STOCK_DAY, "slot", "channel", "y", "x").agg(F.max_by("pixel", "forecast_id").alias("pixel"))
-    return last
+    return good.groupBy(*STOCK_DAY, "slot", "channel", "y", "x").agg(F.max_by("pixel", "forecast_id").alias("pixel"))
 
 
-def next_frame_loss_by_slot(cells: DataFrame, built: DataFrame, forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
-    """Mean next-frame loss of given forecasts and of an unchanged frame, for each slot that has a next one.
+def next_frame_errors(cells: DataFrame, forecasts: DataFrame | None = None, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Next frame minus its forecast, and minus the frame before it, wherever either can differ from 0.
 
-    Scored are stock-days of ``built`` with at least one usable forecast.  The loss works on
-    stored cells: a position without a cell is 0 in the frame, so only positions with a cell in
-    the frame, the next one or the forecast can have an error, and dense frames aren't needed.
-    Columns: slot, stock_days, model_loss, persistence_loss; null losses when nothing is scored.
+    Works on stored cells: a position without a cell or forecast is 0, so dense frames
+    aren't needed.  Columns: stock_id, trade_date, slot (of the earlier frame), channel, y, x,
+    model (null without ``forecasts``) and persistence.
     """
-    given = clean_forecasts(forecasts, config)
-    scored = built.select(*STOCK_DAY).join(given.select(*STOCK_DAY).distinct(), STOCK_DAY, "left_semi").distinct()
-    spot = [*STOCK_DAY, "slot", "channel", "y", "x"]
     pixel, zero = F.col("pixel").cast("float").cast("double"), F.lit(0.0)
 
-    def errors(rows: DataFrame, slot: F.Column, model: F.Column, persistence: F.Column) -> DataFrame:
+    def part(rows: DataFrame, slot: F.Column, model: F.Column, persistence: F.Column) -> DataFrame:
         return rows.select(*STOCK_DAY, slot.cast("int").alias("slot"), "channel", "y", "x", model.alias("model"), persistence.alias("persistence"))
 
-    parts = errors(cells, F.col("slot") - 1, pixel, pixel).unionByName(errors(cells, F.col("slot"), zero, -pixel)).unionByName(
-        errors(given, F.col("slot"), -F.col("pixel"), zero))
-    last = config.t_slots - 2
-    errs = parts.where(F.col("slot").between(0, last)).join(scored, STOCK_DAY, "left_semi").groupBy(*spot).agg(
-        F.sum("model").alias("model"), F.sum("persistence").alias("persistence"))
-    loss = lambda d: F.when(F.abs(d) < 1, 0.5 * F.col(d) * F.col(d)).otherwise(F.abs(d) - 0.5)
-    sums = errs.groupBy("slot").agg(F.sum(loss("model")).alias("m"), F.sum(loss("persistence")).alias("p"))
-    slots = cells.sparkSession.range(last + 1).select(F.col("id").cast("int").alias("slot"))
+    parts = part(cells, F.col("slot") - 1, pixel, pixel).unionByName(part(cells, F.col("slot"), zero, -pixel))
+    if forecasts is not None:
+        parts = parts.unionByName(part(forecasts, F.col("slot"), -F.col("pixel"), zero))
+    return parts.where(F.col("slot").between(0, config.t_slots - 2)).groupBy(*STOCK_DAY, "slot", "channel", "y", "x").agg(
+        F.sum("model").alias("model") if forecasts is not None else F.lit(None).cast("double").alias("model"), F.sum("persistence").alias("persistence"))
+
+
+def scored_days(built: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Built stock-days with at least one forecast cell."""
+    return built.select(*STOCK_DAY).distinct().join(forecasts.select(*STOCK_DAY).distinct(), STOCK_DAY, "left_semi")
+
+
+def next_frame_loss_persistence(cells: DataFrame, built: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Loss of predicting each frame unchanged: mean smooth-L1 per built stock-day, and changed elements."""
+    errors = next_frame_errors(cells, None, config).groupBy(*STOCK_DAY).agg(
+        F.sum(smooth_l1("persistence")).alias("l"), F.count_if(F.col("persistence") != 0).alias("changed"))
+    elements = (config.t_slots - 1) * config.frame_size
+    return built.select(*STOCK_DAY).join(errors, STOCK_DAY, "left").select(
+        *STOCK_DAY, (F.coalesce("l", F.lit(0.0)) / elements).alias("loss"), F.coalesce("changed", F.lit(0)).cast("long").alias("changed"))
+
+
+def next_frame_loss(cells: DataFrame, built: DataFrame, forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Mean smooth-L1 of the given forecasts and of an unchanged frame, per built stock-day with a forecast."""
+    given = clean_forecasts(forecasts, config)
+    errors = next_frame_errors(cells, given, config).groupBy(*STOCK_DAY).agg(
+        F.sum(smooth_l1("model")).alias("m"), F.sum(smooth_l1("persistence")).alias("p"))
+    elements = (config.t_slots - 1) * config.frame_size
+    return scored_days(built, given).join(errors, STOCK_DAY).select(
+        *STOCK_DAY, (F.col("m") / elements).alias("model_loss"), (F.col("p") / elements).alias("persistence_loss"))
+
+
+def next_frame_loss_by_slot(cells: DataFrame, built: DataFrame, forecasts: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """The losses of :func:`next_frame_loss` for each slot that has a next one, over all scored stock-days.
+
+    Columns: slot, stock_days, model_loss, persistence_loss; null losses when nothing is scored.
+    """
+    given = clean_forecasts(forecasts, config)
+    scored = scored_days(built, given)
+    sums = next_frame_errors(cells, given, config).join(scored, STOCK_DAY, "left_semi").groupBy("slot").agg(
+        F.sum(smooth_l1("model")).alias("m"), F.sum(smooth_l1("persistence")).alias("p"))
+    slots = cells.sparkSession.range(config.t_slots - 1).select(F.col("id").cast("int").alias("slot"))
     days = scored.agg(F.count("*").alias("stock_days"))
-    mean = lambda c: F.when(F.col("stock_days") > 0, F.coalesce(c, zero) / (F.col("stock_days") * config.frame_size))
+    mean = lambda c: F.when(F.col("stock_days") > 0, F.coalesce(c, F.lit(0.0)) / (F.col("stock_days") * config.frame_size))
     return slots.join(sums, "slot", "left").crossJoin(days).select("slot", "stock_days", mean("m").alias("model_loss"), mean("p").alias("persistence_loss"))
+
+
+def slot_means(frames: DataFrame) -> DataFrame:
+    """The mean frame of each session slot over all stock-days: ``slot, vec``, at most one row per slot."""
+    places = frames.select("slot", F.posexplode("pixels").alias("at", "v")).where("v <> 0").groupBy("slot", "at").agg(F.sum("v").alias("v"))
+    days = frames.groupBy("slot").agg(F.count("*").alias("n"), F.max(F.size("pixels")).alias("size"))
+    held = places.groupBy("slot").agg(F.map_from_entries(F.collect_list(F.struct("at", "v"))).alias("m"))
+    value = lambda i: F.coalesce(F.try_element_at("m", i) / F.col("n"), F.lit(0.0)).cast("float")
+    return days.join(held, "slot", "left").select("slot", F.transform(F.sequence(F.lit(0), F.col("size") - 1), value).alias("vec"))
+
+
+def slot_embedding_add(embeddings: DataFrame, slot_vectors: DataFrame, alpha: float | None = 0.1) -> DataFrame:
+    """``alpha * z + vec`` of each embedding's slot, normalised to mean 0 and variance 1.
+
+    ``slot_vectors`` (``slot, vec``) has one row per session slot, a fixed small
+    size, so the join broadcasts it.
+    """
+    z = F.col("z") if alpha is None else F.transform("z", lambda v: v * F.lit(float(alpha)))
+    joined = embeddings.join(F.broadcast(slot_vectors), "slot")
+    summed = joined.select(*STOCK_DAY, "slot", F.zip_with(z, F.col("vec"), lambda a, b: (a + b).cast("double")).alias("s"))
+    m = summed.select(*STOCK_DAY, "slot", "s", array_moments(F.col("s")).alias("_m"))
+    mean = F.col("_m.s") / F.col("_m.n")
+    var = F.greatest(F.col("_m.q") / F.col("_m.n") - mean * mean, F.lit(0.0))
+    m = m.select(*STOCK_DAY, "slot", "s", mean.alias("_mean"), F.sqrt(var + F.lit(1e-5)).alias("_sd"))
+    normed = F.transform("s", lambda v: ((v - F.col("_mean")) / F.col("_sd")).cast("float"))
+    return m.select(*STOCK_DAY, "slot", normed.alias("z"))

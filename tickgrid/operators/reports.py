@@ -258,3 +258,49 @@ def data_quality_report(trade_ticks: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(c == COUNTED).alias("counted"),
         F.count_if(late).alias("late_landed"),
     )
+
+
+def price_bin_profile(cells_by_mode: dict[str, DataFrame], built: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Counted trades per board, price scale and price bin: board, binning_mode, x, trades, share.
+
+    Every board with a counted trade has all bins of every scale, empty ones included.
+    """
+    boards = built.select(*STOCK_DAY, F.col("board_type").alias("board"))
+    per_day = None
+    for mode, cells in cells_by_mode.items():
+        sums = cells.groupBy(*STOCK_DAY, "x").agg(F.sum("n").alias("trades")).withColumn("binning_mode", F.lit(mode))
+        per_day = sums if per_day is None else per_day.unionByName(sums)
+    sums = per_day.join(boards, STOCK_DAY).groupBy("board", "binning_mode", "x").agg(F.sum("trades").alias("trades"))
+    totals = sums.groupBy("board", "binning_mode").agg(F.sum("trades").alias("total"))
+    bins = totals.withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(config.width - 1))))
+    trades = F.coalesce("trades", F.lit(0)).cast("long")
+    return bins.join(sums, ["board", "binning_mode", "x"], "left").select(
+        "board", "binning_mode", F.col("x").cast("int"), trades.alias("trades"), (trades / F.col("total")).alias("share"))
+
+
+def pixel_value_histogram(cells: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Cells per channel and pixel value: channel, capped_n, pixel, cells, trades, share, share_up_to.
+
+    Counts are capped like pixels are, so there are at most ``count_cap`` values a channel.
+    """
+    capped = F.least(F.col("n"), F.lit(config.count_cap)).cast("int").alias("capped_n")
+    bars = cells.groupBy("channel", capped).agg(F.max("pixel").alias("pixel"), F.count("*").alias("cells"), F.sum("n").alias("trades"))
+    channel = Window.partitionBy("channel")
+    total, up_to = F.sum("cells").over(channel), F.sum("cells").over(channel.orderBy("capped_n"))
+    return bars.select("channel", "capped_n", "pixel", "cells", "trades", (F.col("cells") / total).alias("share"), (up_to / total).alias("share_up_to"))
+
+
+def pref_coverage_by_date(files: DataFrame, prefs: DataFrame) -> DataFrame:
+    """Traded stocks with a previous close per trading day.
+
+    Columns: trade_date, stocks, with_close, not_positive (closes of 0 or below), coverage,
+    missing_boards (boards of the stocks without a close, those with most first).
+    """
+    traded = files.where(F.col("trade_date").isNotNull()).select(*STOCK_DAY).distinct()
+    closes = traded.join(prefs.select(*STOCK_DAY, "pref"), STOCK_DAY, "left").withColumn("board", board_type("stock_id"))
+    boards = closes.groupBy("trade_date", "board").agg(
+        F.count("*").alias("n"), F.count("pref").alias("held"), F.count_if(F.col("pref") <= 0).alias("bad"))
+    missing = F.when(F.col("n") > F.col("held"), F.struct((F.col("held") - F.col("n")).alias("less"), "board"))
+    out = boards.groupBy("trade_date").agg(F.sum("n").alias("stocks"), F.sum("held").alias("with_close"), F.sum("bad").alias("not_positive"),
+                                           F.array_sort(F.collect_list(missing))["board"].alias("missing_boards"))
+    return out.select("trade_date", "stocks", "with_close", "not_positive", (F.col("with_close") / F.col("stocks")).alias("coverage"), "missing_boards")

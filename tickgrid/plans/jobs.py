@@ -343,17 +343,3 @@ def write_frequency_reports(spark: SparkSession, trade_ticks: DataFrame, out: st
     profile.orderBy("source_file").write.mode("errorifexists").option("header", True).csv(f"{out}/profile_csv")
     frequency.trade_frequency_quantiles(profile).coalesce(1).write.mode("errorifexists").parquet(f"{out}/quantiles")
     return frequency.trade_frequency_summary(profile, files)
-
-
-def run_inference(spark: SparkSession, root: str, frames: DataFrame, factory, spec) -> DataFrame:
-    """Predict the next frame of every stored frame; store predictions and per stock-day losses."""
-    from tickgrid.operators import model
-
-    store = TableStore(spark, root)
-    keys = frames.select(*STOCK_DAY).distinct().checkpoint()
-    pred = model.next_frame_predict(frames, factory, spec)
-    store.replace("predictions", pred, keys, STOCK_DAY)
-    stored = store.read("predictions")
-    loss = model.next_frame_loss(stored, frames)
-    store.replace("losses", loss, keys, STOCK_DAY)
-    return store.read("losses")

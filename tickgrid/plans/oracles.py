@@ -406,8 +406,92 @@ SELECT {_board('stock_id')} AS board_type, y AS volume_bin,
   count(DISTINCT (stock_id, trade_date)) AS stock_days
 FROM c GROUP BY ALL"""
 
+
+def _over_cells(select: str, sql: str = HEATMAP_CELLS_SQL) -> str:
+    return "WITH c AS (" + sql.replace("WITH ", "SELECT * FROM (WITH ", 1) + ")) " + select
+
+
+# Views of the stored cells.  An absent cell is 0, and day means divide by all 239 slots.
+HEATMAP_SLOT_SLICE_SQL = _over_cells("SELECT stock_id, trade_date, channel, y, x, pixel AS value FROM c WHERE slot = 1")
+HEATMAP_SLOT_RANGE_SQL = _over_cells("SELECT stock_id, trade_date, slot, channel, y, x, pixel AS value FROM c WHERE slot < 31")
+SIGNED_SQL = "sum(CASE channel WHEN 0 THEN pixel ELSE -pixel END)"
+BUY_SELL_DIFFERENCE_SQL = _over_cells(f"SELECT stock_id, trade_date, slot, y, x, {SIGNED_SQL} AS diff FROM c GROUP BY ALL")
+BUY_SELL_DIFFERENCE_MEAN_SQL = _over_cells(f"SELECT stock_id, trade_date, y, x, {SIGNED_SQL} / 239 AS mean_diff FROM c GROUP BY ALL")
+TOTAL_ACTIVITY_SQL = _over_cells("SELECT stock_id, trade_date, slot, y, x, sum(pixel) AS total FROM c GROUP BY ALL")
+TOTAL_ACTIVITY_MEAN_SQL = _over_cells("SELECT stock_id, trade_date, y, x, sum(pixel) / 239 AS mean_total FROM c GROUP BY ALL")
+
+PIXEL_VALUE_HISTOGRAM_SQL = _over_cells("""
+SELECT channel, CAST(least(n, 128) AS INT) AS capped_n, max(pixel) AS pixel, count(*) AS cells, CAST(sum(n) AS BIGINT) AS trades,
+  count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share,
+  sum(count(*)) OVER (PARTITION BY channel ORDER BY least(n, 128)) / sum(count(*)) OVER (PARTITION BY channel) AS share_up_to
+FROM c GROUP BY channel, least(n, 128)""")
+
+PRICE_BIN_PROFILE_SQL = f"""
+WITH c AS (SELECT 'tanh' AS binning_mode, * FROM ({HEATMAP_CELLS_SQL}) UNION ALL SELECT 'linear', * FROM ({HEATMAP_CELLS_LINEAR_SQL})),
+b AS (SELECT {_board('stock_id')} AS board, binning_mode, x, n FROM c),
+t AS (SELECT board, binning_mode, sum(n) AS total FROM b GROUP BY ALL)
+SELECT board, binning_mode, CAST(g.x AS INT) AS x,
+  CAST(coalesce((SELECT sum(n) FROM b WHERE b.board = t.board AND b.binning_mode = t.binning_mode AND b.x = g.x), 0) AS BIGINT) AS trades,
+  coalesce((SELECT sum(n) FROM b WHERE b.board = t.board AND b.binning_mode = t.binning_mode AND b.x = g.x), 0) / total AS share
+FROM t, (SELECT unnest(range(32)) AS x) g"""
+
+PREF_COVERAGE_BY_DATE_SQL = _with(FILE_KEYS_SQL, PREFS_SQL) + f""",
+traded AS (SELECT DISTINCT stock_id, trade_date FROM files WHERE trade_date IS NOT NULL),
+held AS (SELECT t.*, p.pref, {_board('t.stock_id')} AS board FROM traded t LEFT JOIN prefs p USING (stock_id, trade_date)),
+gaps AS (SELECT trade_date, board, count(*) AS n FROM held WHERE pref IS NULL GROUP BY ALL)
+SELECT trade_date, count(*) AS stocks, count(pref) AS with_close, count(*) FILTER (pref <= 0) AS not_positive, count(pref) / count(*) AS coverage,
+  coalesce((SELECT list(board ORDER BY n DESC, board) FROM gaps g WHERE g.trade_date = held.trade_date), []) AS missing_boards
+FROM held GROUP BY trade_date"""
+
+# Forecasts of the next slot's frame against the stored cells, element by element.
+NEXT_FRAME_LOSS_BY_SLOT_SQL = _with(TICK_LINES_SQL, FILE_KEYS_SQL, PREFS_SQL, BUILT_SQL) + f""",
+c AS (SELECT stock_id, trade_date, slot, channel, y, x, CAST(CAST(pixel AS FLOAT) AS DOUBLE) AS pixel FROM ({HEATMAP_CELLS_SQL})),
+f AS (SELECT stock_id, trade_date, slot, channel, y, x, arg_max(pixel, forecast_id) AS pixel FROM frame_forecasts
+  WHERE slot BETWEEN 0 AND 237 AND channel BETWEEN 0 AND 1 AND y BETWEEN 0 AND 31 AND x BETWEEN 0 AND 31 AND NOT isnan(pixel) AND pixel BETWEEN 0 AND 1 GROUP BY ALL),
+days AS (SELECT DISTINCT stock_id, trade_date FROM built SEMI JOIN f USING (stock_id, trade_date)),
+nxt AS (SELECT stock_id, trade_date, slot - 1 AS slot, channel, y, x, pixel FROM c WHERE slot >= 1),
+m AS (SELECT slot, coalesce(nxt.pixel, 0) - coalesce(f.pixel, 0) AS d FROM (nxt FULL JOIN f USING (stock_id, trade_date, slot, channel, y, x)) SEMI JOIN days USING (stock_id, trade_date)),
+p AS (SELECT slot, coalesce(nxt.pixel, 0) - coalesce(c.pixel, 0) AS d FROM (nxt FULL JOIN c USING (stock_id, trade_date, slot, channel, y, x)) SEMI JOIN days USING (stock_id, trade_date)),
+k AS (SELECT count(*) AS stock_days FROM days)
+SELECT CAST(s.slot AS INT) AS slot, stock_days,
+  CASE WHEN stock_days > 0 THEN coalesce((SELECT sum(CASE WHEN abs(d) < 1 THEN d * d / 2 ELSE abs(d) - 0.5 END) FROM m WHERE m.slot = s.slot), 0) / (stock_days * 2048) END AS model_loss,
+  CASE WHEN stock_days > 0 THEN coalesce((SELECT sum(CASE WHEN abs(d) < 1 THEN d * d / 2 ELSE abs(d) - 0.5 END) FROM p WHERE p.slot = s.slot), 0) / (stock_days * 2048) END AS persistence_loss
+FROM (SELECT unnest(range(238)) AS slot) s, k"""
+
+
+def _early(sql: str) -> str:
+    """The cell statement over what was known at 15:30 of each trading day."""
+    ticks = sql.replace("FROM trade_ticks", "FROM (SELECT t.* FROM trade_ticks t JOIN file_days USING (source_file) WHERE landed_at < trade_date + INTERVAL 930 MINUTE)")
+    return ticks.replace("FROM prev_closes", "FROM (SELECT p.* FROM prev_closes p JOIN close_days USING (rec_no) WHERE loaded_at < day + INTERVAL 930 MINUTE)")
+
+
+FIND_STALE_HEATMAPS_SQL = f"""
+WITH file_days AS MATERIALIZED (SELECT source_file, stock_id, trade_date FROM ({_with(FILE_KEYS_SQL)} SELECT * FROM files) WHERE trade_date IS NOT NULL),
+close_days AS MATERIALIZED (SELECT rec_no, trade_date AS day FROM ({_with(PREFS_SQL)} SELECT * FROM pc2)),
+was AS MATERIALIZED ({_early(HEATMAP_CELLS_SQL)}), now AS MATERIALIZED ({HEATMAP_CELLS_SQL}),
+pref_was AS MATERIALIZED (SELECT * FROM ({_early(_with(PREFS_SQL))} SELECT * FROM prefs) WHERE pref > 0),
+pref_now AS MATERIALIZED (SELECT * FROM ({_with(PREFS_SQL)} SELECT * FROM prefs) WHERE pref > 0),
+cells AS (SELECT stock_id, trade_date, coalesce(was.n, 0) AS a, coalesce(now.n, 0) AS b FROM was FULL JOIN now USING (stock_id, trade_date, slot, channel, y, x)),
+sums AS (SELECT stock_id, trade_date, sum(a) AS a, sum(b) AS b, count(*) FILTER (a <> b) AS changed FROM cells GROUP BY ALL)
+SELECT stock_id, trade_date, w.pref AS pref_then, n.pref AS pref_now, CAST(coalesce(a, 0) AS BIGINT) AS trades_then, CAST(coalesce(b, 0) AS BIGINT) AS trades_now,
+  coalesce(changed, 0) AS changed_cells
+FROM (SELECT DISTINCT stock_id, trade_date FROM file_days) LEFT JOIN sums USING (stock_id, trade_date)
+LEFT JOIN pref_was w USING (stock_id, trade_date) LEFT JOIN pref_now n USING (stock_id, trade_date)
+WHERE coalesce(changed, 0) > 0 OR w.pref IS DISTINCT FROM n.pref"""
+
 ORACLE_SQL: dict[str, str] = {
     "heatmap_cells": HEATMAP_CELLS_SQL,
+    "heatmap_slot_slice": HEATMAP_SLOT_SLICE_SQL,
+    "heatmap_slot_range": HEATMAP_SLOT_RANGE_SQL,
+    "buy_sell_difference": BUY_SELL_DIFFERENCE_SQL,
+    "buy_sell_difference_mean": BUY_SELL_DIFFERENCE_MEAN_SQL,
+    "total_activity": TOTAL_ACTIVITY_SQL,
+    "total_activity_mean": TOTAL_ACTIVITY_MEAN_SQL,
+    "pixel_value_histogram": PIXEL_VALUE_HISTOGRAM_SQL,
+    "price_bin_profile": PRICE_BIN_PROFILE_SQL,
+    "pref_coverage_by_date": PREF_COVERAGE_BY_DATE_SQL,
+    "next_frame_loss_by_slot": NEXT_FRAME_LOSS_BY_SLOT_SQL,
+    "find_stale_heatmaps": FIND_STALE_HEATMAPS_SQL,
     "heatmap_cells_linear": HEATMAP_CELLS_LINEAR_SQL,
     "tick_quality_counts": TICK_QUALITY_COUNTS_SQL,
     "file_status": FILE_STATUS_SQL,

@@ -187,6 +187,25 @@ def volume_bin_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.volume_bin_profile(t.cells(), t.built())
 
 
+def price_bin_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted trades per board and price bin under the tanh and the linear scale, to compare how each fills the grid."""
+    t = TickTables(spark, folder)
+    linear = TickTables(spark, folder, DEFAULT.with_(binning_mode="linear"))
+    return reports.price_bin_profile({"tanh": t.cells(), "linear": linear.cells()}, t.built(), t.config)
+
+
+def pixel_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pixel value occurs per channel, to choose the scale and spot saturated cells."""
+    t = TickTables(spark, folder)
+    return reports.pixel_value_histogram(t.cells(), t.config)
+
+
+def pref_coverage_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day: the share of traded stocks with a previous close, and the boards that miss most."""
+    t = TickTables(spark, folder)
+    return reports.pref_coverage_by_date(t.files, t.prefs)
+
+
 def limit_edge_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Counted trades beyond the daily price limit or at the volume cap, per stock-day."""
     t = TickTables(spark, folder)
@@ -396,7 +415,20 @@ def next_frame_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_frame_loss_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Next-frame loss of predicting each frame unchanged."""
-    return frames.next_frame_loss_persistence(next_frame_pairs(spark, folder))
+    t = TickTables(spark, folder)
+    return frames.next_frame_loss_persistence(t.cells(), t.built(), t.config)
+
+
+def next_frame_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-frame loss of the given forecasts per stock-day, beside that of an unchanged frame."""
+    t = TickTables(spark, folder)
+    return frames.next_frame_loss(t.cells(), t.built(), tables.frame_forecasts(spark, folder), t.config)
+
+
+def slot_embedding_add(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frame as an embedding, with the mean frame of its session slot added, normalised."""
+    dense = TickTables(spark, folder).frames()
+    return frames.slot_embedding_add(dense.withColumnRenamed("pixels", "z"), frames.slot_means(dense))
 
 
 def next_frame_loss_by_slot(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,58 +601,3 @@ def stream_out_of_session_minutes(spark: SparkSession, folder: str) -> DataFrame
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """On-time and late counted ticks per stock-day, slot and channel over the landing stream."""
     return _stream(spark, folder, "stream_slots", ("slot_counts",), True).slot_counts()
-
-
-# Next-frame model ----------------------------------------------------------------------------
-
-
-def _model():
-    from tickgrid.operators import model
-
-    spec = model.ModelSpec()
-    return model, spec, model.seeded_factory(spec, seed=0)
-
-
-def frame_embed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dense frame encoded to a 4,096-value embedding by the default seeded encoder."""
-    model, spec, factory = _model()
-    return model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
-
-
-def slot_embedding_add(spark: SparkSession, folder: str) -> DataFrame:
-    """Embeddings scaled by alpha plus their slot's vector, layer-normalised."""
-    model, spec, factory = _model()
-    emb = model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
-    return model.slot_embedding_add(emb, model.slot_table(spark, factory()), spec.alpha)
-
-
-def embedding_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Embeddings of every frame decoded back to two-channel frames in [0, 1]."""
-    model, spec, factory = _model()
-    emb = model.frame_embed(TickTables(spark, folder).frames(), factory, spec)
-    return model.embedding_decode(emb, factory, spec)
-
-
-def next_frame_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """The predicted next frame of every minute frame."""
-    model, spec, factory = _model()
-    return model.next_frame_predict(TickTables(spark, folder).frames(), factory, spec)
-
-
-def next_frame_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean smooth-L1 per stock-day between predictions and the actual next frames."""
-    model, spec, factory = _model()
-    frames = TickTables(spark, folder).frames()
-    return model.next_frame_loss(model.next_frame_predict(frames, factory, spec), frames)
-
-
-def next_frame_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch job: store frames, run the model over all stored frames, store predictions and losses."""
-    from tickgrid.plans import jobs
-
-    model, spec, factory = _model()
-    t = TickTables(spark, folder)
-    root = _job_root(spark, "inference")
-    jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, root)
-    frames = jobs.export_frames(spark, root)
-    return jobs.run_inference(spark, root, frames, factory, spec)
