@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickgrid.llm.components import stored
 from tickgrid.session import shared_dir
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -156,8 +157,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 8, share:
         keys = F.broadcast(keys)
     text_words = docs.select("doc_id", words(F.col("text")).alias("raw"), words(template(F.col("text"))).alias("tokens"))
     all_windows = F.concat(*(_windows(F.col("tokens"), F.col("raw"), n) for n in lengths))
-    places = (text_words.select("doc_id", F.explode(all_windows).alias("w")).select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
-              .join(keys, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct().checkpoint())
+    # Stored, few places have a known small size and are sent to the texts; the texts aren't shuffled to find them.
+    places = stored(text_words.select("doc_id", F.explode(all_windows).alias("w")).select("doc_id", F.col("w.at").alias("at"), F.col("w.hash").alias("hash"))
+                    .join(keys, "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     # The part of the document around each place, with room for words put in.
     reach = F.floor(F.size("item_tokens") / 2).cast("int")

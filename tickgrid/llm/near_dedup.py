@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     and kept (whether the row is that document), one row per input row.  Texts without
     words, or null, are linked with nothing; rows without a doc_id stay alone and are
     kept; repeated rows are one document.  A pair at exactly the limit is missed with a
-    probability under one in a million.
+    probability of about one in a hundred thousand.
     """
     least = percent / 100 - MARGIN
     docs = docs.select("doc_id", "text")
@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 .mapInArrow(_per_block(compare, least, percent), "a bigint, b bigint, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike")))
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        # Stored, few ids have a known small size and are sent to the texts; the texts aren't shuffled to find them.
+        wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         return stored(docs.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_sets(words), "doc_id bigint, items array<bigint>")
                 .dropDuplicates(["doc_id"]))
 
