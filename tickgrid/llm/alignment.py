@@ -15,6 +15,7 @@ import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ class Side:
         self.names = pa.array([str(i) for i in range(len(values))], pa.string())
 
 
+@lru_cache(maxsize=1)
 def byte_level_side(path: str) -> Side:
     """A byte-level tokenizer file; special tokens' strings in texts are plain text."""
     from tokenizers import Tokenizer
@@ -83,6 +85,7 @@ def byte_level_side(path: str) -> Side:
     return Side(values, encode)
 
 
+@lru_cache(maxsize=1)
 def piece_side(path: str) -> Side:
     """A sentence-piece model with byte fallback, which puts a blank before each text."""
     from sentencepiece import SentencePieceProcessor

@@ -12,6 +12,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from tickgrid.llm.textscan import slices
 
-# Words remembered by each Python worker before it starts afresh; about 200 MB.
-REMEMBERED_WORDS = 600_000
+# Words and pieces of words that each Python worker remembers before it starts afresh; about 200 MB.
+REMEMBERED = 600_000
 
 
 class BytePairs:
@@ -98,9 +99,10 @@ class BytePairs:
         """Ids of each text; null texts have none."""
         split = [(t or "").encode().split() for t in texts]
         new = {w for ws in split for w in ws if w not in self.words}
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
+        if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
             new = {w for ws in split for w in ws}
         self._learn(list(new))
         rows = [b"".join(map(self.words.__getitem__, ws)) for ws in split]
@@ -113,6 +115,12 @@ class BytePairs:
         return pc.binary_join(strings, " ")
 
 
+@lru_cache(maxsize=1)
+def _known(path: str) -> BytePairs:
+    """Kept from task to task, with the words that it knows."""
+    return BytePairs(path)
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids of every text of ``docs`` (doc_id long, text), and the text that they decode to: doc_id, ids, decoded.
 
@@ -123,7 +131,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(tokenizer_path)
+        pairs = _known(tokenizer_path)
         for batch in slices(batches, most=4 << 20):
             ids = pairs.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pairs.decode(ids)], ["doc_id", "ids", "decoded"])
