@@ -190,6 +190,19 @@ def _per_row(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[first])
 
 
+def _ranges(first: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions between the bounds of the chosen parts, and the bounds of these parts when put together."""
+    sizes = first[at + 1] - first[at]
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    return np.repeat(first[at] - bounds[:-1], sizes) + np.arange(bounds[-1]), bounds
+
+
+def _chosen(words: Words, at: np.ndarray) -> Words:
+    groups, first = _ranges(words.first, at)
+    (a, a_first), (b, b_first) = _ranges(words.a_first, groups), _ranges(words.b_first, groups)
+    return Words(words.a[a], words.b[b], a_first, b_first, first, words.whole[at])
+
+
 class Block:
     """Distinct words of a run of documents, aligned as they come up."""
 
@@ -237,11 +250,18 @@ class Block:
         pairs, links = np.unique(codes, return_inverse=True)
         docs = np.zeros(len(pairs), np.int64)
         for row in self.seen:
-            row = np.unique(row)
-            sizes = first[row + 1] - first[row]
-            docs[np.unique(links[np.repeat(first[row] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())])] += 1
+            docs[np.unique(links[_ranges(first, np.unique(row))[0]])] += 1
         return {"pairs": pairs, "docs": docs, "links": links.astype(np.int32), "link_first": first.astype(np.int32)}
 
+    def next(self) -> Block:
+        """A new block that knows the words which came up more than once in this one."""
+        block = Block(self.a, self.b)
+        again = np.flatnonzero(np.bincount(np.concatenate([np.zeros(0, np.int32), *self.seen]), minlength=len(self.index)) > 1)[: BLOCK_WORDS // 2]
+        kept = set(again.tolist())
+        block.index = {w: n for n, w in enumerate(w for i, w in enumerate(self.index) if i in kept)}
+        block.words, block.texts = _chosen(self.words, again), self.texts.take(pa.array(again))
+        return block
+
 
 def _empty_words() -> Words:
     none, start = np.zeros(0, np.int64), np.zeros(1, np.int64)
@@ -255,21 +275,26 @@ def _record(columns: dict, n: int) -> pa.RecordBatch:
                                        for x, f in zip(arrays, ROWS)], schema=ROWS)
 
 
-def _aligned_rows(a_path: str, b_path: str):
+# The block that the next task of this Python worker starts with.
+_following: dict[tuple[str, str], Block] = {}
+
+
+def _aligned_rows(a_path: str, b_path: str, block_words: int):
     """A row per document, and after each block one with its links."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = byte_level_side(a_path), piece_side(b_path)
-        number, block = TaskContext.get().partitionId() << 32, None
+        number, paths = TaskContext.get().partitionId() << 32, (a_path, b_path)
+        block = _following.pop(paths, None) or Block(*sides)
         for batch in slices(batches, most=4 << 20):
-            block = block or Block(*sides)
             found = block.add(batch.column("text").to_pylist())
             yield _record(found | {"doc_id": batch.column("doc_id"), "block": np.full(batch.num_rows, number)}, batch.num_rows)
-            if len(block.index) > BLOCK_WORDS:
+            if len(block.index) > block_words:
                 yield _record({"block": [number]} | {k: [v] for k, v in block.links().items()}, 1)
-                number, block = number + 1, None
-        if block:
+                number, block = number + 1, block.next()
+        if block.seen:
             yield _record({"block": [number]} | {k: [v] for k, v in block.links().items()}, 1)
+            _following[paths] = block.next()
 
     return rows
 
@@ -279,20 +304,22 @@ SUMS = pa.schema([("doc_id", pa.int64()), *((c, pa.int64()) for c in [*COUNTS, "
 
 def _summed(block: pa.Table, counts: pa.Table) -> pa.Table:
     """Add up the counts of all links of each document of a block."""
+    _following.clear()  # no more words to come
     table = block.filter(pc.is_valid(block["links"]))
     docs = block.filter(pc.is_null(block["links"]))
-    links, first = (table[c].combine_chunks().flatten().to_numpy() for c in ("links", "link_first"))
+    links, first = (pc.list_flatten(table[c]).to_numpy() for c in ("links", "link_first"))
     bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(docs["words"]).to_numpy()))).astype(np.int64)
     words = pc.list_flatten(docs["words"]).to_numpy()
     sums = []
     for name in ("best", "docs"):
-        values = np.zeros(counts.num_rows, np.int64)
+        values = np.zeros(int(links.max(initial=-1)) + 1, np.int64)
         values[counts["at"].to_numpy()] = counts[name].to_numpy()
         sums.append(_per_row(_per_row(values[links], first)[words], bounds))
     return pa.Table.from_arrays([docs["doc_id"], *(docs[c] for c in COUNTS), *map(pa.array, sums), docs["groups"]], schema=SUMS)
 
 
-def align(docs: DataFrame, byte_level_path: str, piece_path: str, groups: Column | None = None) -> DataFrame:
+def align(docs: DataFrame, byte_level_path: str, piece_path: str, groups: Column | None = None,
+          block_words: int = BLOCK_WORDS) -> DataFrame:
     """Groups of tokens of two tokenizers that stand for the same bytes, for each of ``docs`` (doc_id long, text).
 
     Returns doc_id, n_a and n_b (tokens of either side), n_groups, n_links (pairs of tokens
@@ -304,14 +331,15 @@ def align(docs: DataFrame, byte_level_path: str, piece_path: str, groups: Column
     A blank is put before each text.  Null and empty texts, and those that either tokenizer
     doesn't give back byte by byte, have no tokens: zeros and an empty list.  Strings of special
     tokens are plain text.  Repeated rows and rows without a doc_id count as documents of their own.
-    Both paths name files that every Python process can open.
+    Both paths name files that every Python process can open.  A block of documents ends when it
+    has more than ``block_words`` distinct words, which bounds a task's memory.
     """
     kept = F.col("groups") if groups is None else groups
-    rows = stored(docs.select("doc_id", "text").mapInArrow(_aligned_rows(byte_level_path, piece_path), ROWS_DDL).withColumn("groups", kept.cast("string")))
+    rows = stored(docs.select("doc_id", "text").mapInArrow(_aligned_rows(byte_level_path, piece_path, block_words), ROWS_DDL).withColumn("groups", kept.cast("string")))
     tables = rows.filter("links is not null")
     ids = len(piece_side(piece_path).lengths)
     pairs = (tables.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "x"))
-             .select("block", "at", "x.pairs", "x.docs"))
+             .select("block", "at", "x.pairs", "x.docs").filter("docs > 0"))
     totals = pairs.groupBy("pairs").agg(F.sum("docs").alias("docs")).withColumn("a", F.expr(f"pairs div {ids}"))
     highest = totals.groupBy("a").agg(F.max("docs").alias("highest"))
     totals = totals.join(highest, "a").select("pairs", "docs", (F.col("docs") == F.col("highest")).cast("long").alias("best"))
