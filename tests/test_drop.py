@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tickgrid.plans import jobs
+from tickgrid.plans.ingest import TickIngest
+from tickgrid.plans.store import TableStore
 from tickgrid.sources import closes, drop
 
 # Made-up tick lines for the test: time, price, volume, side.
@@ -121,8 +124,33 @@ def test_bad_clock_texts_do_not_stop_a_job(spark):
 
 
 def test_date_forms_of_close_files(spark):
-    from tickgrid.functions import parse_feed_date
+    from tickgrid.functions import parse_file_date
 
     forms = ["2024-1-2", "2024.01.02", "2024-01-02 00:00:00", "20240102", "01/02/2024", "2/1"]
-    got = [str(r[0]) for r in spark.createDataFrame([(x,) for x in forms], "t string").select(parse_feed_date("t")).collect()]
+    got = [str(r[0]) for r in spark.createDataFrame([(x,) for x in forms], "t string").select(parse_file_date("t")).collect()]
     assert got == ["2024-01-02"] * 5 + ["None"]
+
+
+def test_heatmaps_from_a_drop_and_a_stopped_ingest(spark, tmp_path):
+    # A made-up drop: one good file, one with a broken layout, one without a date, one without a close, and closes.
+    ticks = "TranID,Time,Price,Volume,SaleOrderVolume,BuyOrderVolume,Type\n1,09:31:00,10.0,100,1,1,B\n2,09:31:05,10.0,100,1,1,B\n3,09:32:00,10.1,200,1,1,S\n"
+    day = "/drop/2024/03/05/2024-03-05/"
+    named = {day + "600123.csv": ticks, day + "600124.csv": "a,b\n1,2\n", "/drop/misc/600125.csv": ticks, day + "600126.csv": ticks,
+             "/drop/pref_archive.csv": "stock_id,trade_date,close\n600123,2024-03-05,10.0\n600124,2024-03-05,10.0\n"}
+    landed = datetime.datetime(2024, 3, 6)
+    files = spark.createDataFrame([(p, landed, len(c), c.encode()) for p, c in named.items()],
+                                  "path string, modification_time timestamp, length bigint, content binary")
+    root = str(tmp_path / "job")
+    for _ in range(2):  # the second run reads nothing anew and stores the same
+        status = {r["source_file"].rsplit("/", 1)[1]: (r["status"], r["reason"]) for r in jobs.build_from_drop(spark, files, root, "*/pref_archive.csv").collect()}
+        assert status == {"600123.csv": ("ok", None), "600124.csv": ("error", "read_error"), "600125.csv": ("error", "parse_error"), "600126.csv": ("skipped", "pref_missing")}
+        cells = TableStore(spark, root).read("cells")
+        assert sorted((r["stock_id"], r["slot"], r["channel"], r["n"]) for r in cells.collect()) == [("600123", 2, 0, 2), ("600123", 3, 1, 1)]
+        assert len(TickIngest(spark, root + "/ingest").runs()) == 1
+    scanned = drop.tick_file_scan(files)
+    ingest = TickIngest(spark, str(tmp_path / "parts"))
+    assert ingest.run(files, scanned, pass_bytes=100, max_passes=1) == 1
+    ingest.run(files, scanned, pass_bytes=100)
+    whole = drop.ingest_tick_files(files, scanned)
+    assert sorted(map(repr, ingest.ticks().collect())) == sorted(map(repr, whole.collect()))
+    assert ingest.files().count() == scanned.count() and ingest.run(files, scanned) == 0

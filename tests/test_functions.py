@@ -31,10 +31,12 @@ def _one_col(spark, values, expr, dtype="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
-def test_session_slots_at_boundaries(spark):
-    times = ["09:25:00", "09:29:00", "09:30:00", "11:29:00", "11:30:00", "13:00:00", "14:56:00", "14:57:00", "15:00:00", "15:01:00"]
-    got = _one_col(spark, times, lambda c: session_slot(time_to_seconds(c)))
-    assert got == [0, -1, 1, 120, -1, 121, 237, -1, 238, -1]
+def test_every_second_of_a_day_has_its_slot(spark):
+    lengths = spark.range(86400).groupBy(session_slot("id").alias("slot")).agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"))
+    slots = {r["slot"]: r for r in lengths.collect()}
+    outside = slots.pop(-1)
+    assert sorted(slots) == list(range(239)) and all(r["n"] == 60 and r["last"] - r["first"] == 59 for r in slots.values())
+    assert outside["n"] == 86400 - 239 * 60 and [slots[k]["first"] for k in range(239)] == sorted(r["first"] for r in slots.values())
 
 
 def test_clock_parsing_and_minutes(spark):
@@ -52,33 +54,27 @@ def test_side_channels(spark):
 
 
 def test_path_keys(spark):
-    paths = [
-        "2025年/202501/2025-01-09/601599.csv",
-        "2025/01/09/20250109/000001.csv",
-        "2025年/1月/9日/1.csv",
-        "202501/9/1.csv",
-        "2024-01-02/20250109/1.csv",
-        "/data/ticks/misc/600000_2024-01-02.csv",
-        "/data/ticks/2024/02/30/2024-02-30/600000.csv",
-    ]
-    df = spark.createDataFrame([(p,) for p in paths], "p string")
-    rows = df.select(stock_id_from_path("p").alias("s"), date_from_path("p").alias("k")).collect()
     d = datetime.date
-    assert [(r["s"], r["k"]["trade_date"], r["k"]["date_rule"]) for r in rows] == [
-        ("601599", d(2025, 1, 9), 1),
-        ("000001", d(2025, 1, 9), 2),
-        ("000001", d(2025, 1, 9), 3),
-        ("000001", d(2025, 1, 9), 4),
-        ("000001", d(2024, 1, 2), 1),
-        ("600000_2024-01-02", None, None),
-        ("600000", None, None),
-    ]
+    cases = {
+        "/data/ticks/2024/03/05/2024-03-05/600123.csv": ("600123", d(2024, 3, 5), 1),
+        "/data/ticks/2024/04/17/20240417/1234.CSV": ("001234", d(2024, 4, 17), 2),
+        "/data/ticks/2024年/5月/8日/300456.txt": ("300456", d(2024, 5, 8), 3),
+        "/data/ticks/202406/3/77.csv": ("000077", d(2024, 6, 3), 4),
+        "/data/ticks/redelivery/2024-02-06/688321.csv": ("688321", d(2024, 2, 6), 1),
+        "/data/ticks/misc/600000_2024-01-02.csv": ("600000_2024-01-02", None, None),
+        "/data/ticks/2024/02/30/2024-02-30/600000.csv": ("600000", None, None),
+    }
+    df = spark.createDataFrame([(p,) for p in cases], "p string")
+    rows = df.select("p", stock_id_from_path("p").alias("s"), date_from_path("p").alias("k")).collect()
+    assert {r["p"]: (r["s"], r["k"]["trade_date"], r["k"]["date_rule"]) for r in rows} == cases
 
 
 def test_boards_and_limits(spark):
-    ids = ["600000", "601398", "000001", "003816", "300750", "301000", "688012", "688981", "60000", "1", "30750", "689009", "302132", "830799"]
-    boards = _one_col(spark, ids, board_type)
-    assert boards == ["main_board"] * 4 + ["gem", "gem", "star", "star"] + ["main_board"] * 5 + ["unknown"]
+    # Every prefix of a board, and codes that only look alike.
+    boards = {"688": "star", "300": "gem", "301": "gem", "302": "main_board", "689": "main_board", "600": "main_board", "002": "main_board",
+              "430": "unknown", "920": "unknown", "900": "unknown"}
+    codes = [prefix + f"{n:03d}" for prefix in boards for n in (7, 444)]
+    assert _one_col(spark, codes, board_type) == [boards[c[:3]] for c in codes]
     limits = _one_col(spark, ["main_board", "gem", "star", "unknown"], price_limit)
     assert limits == pytest.approx([math.log(1.1), math.log(1.2), math.log(1.2), math.log(1.1)])
 
@@ -88,8 +84,8 @@ def test_stock_id_and_feed_dates(spark):
         "000001", "1234567", "AB1", "001234", "600000.SH"
     ]
     d = datetime.date
-    got = _one_col(spark, ["2024-01-02", "20240102", "2024/01/02", "01/02/2024", "", "2024-13-01", "x"], parse_feed_date)
-    assert got == [d(2024, 1, 2)] * 4 + [None] * 3
+    got = _one_col(spark, ["2024-01-02", "20240102", "2024/01/02", "01/02/2024", "", "2024-13-01", "x", "2024.01.02", "2024-1-2"], parse_feed_date)
+    assert got == [d(2024, 1, 2)] * 4 + [None] * 5
 
 
 def _bins(spark, prices, r_max, mode):

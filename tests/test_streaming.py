@@ -10,6 +10,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickgrid.operators import audit, prefs, reports
@@ -64,6 +65,30 @@ def test_stream_restart_equals_batch(spark, sf0001):
     assert _rows(per_slot, [*STOCK_DAY, "slot", "channel", "n"]) == _rows(expect, [*STOCK_DAY, "slot", "channel", "n"])
 
 
+def test_stop_before_the_results_and_a_batch_of_copies(spark, sf0001):
+    t = queries.TickTables(spark, sf0001)
+    stream = TickStream(spark, tempfile.mkdtemp(prefix="tickgrid-stream-"), t.prefs, results=("cells", "slot_counts"))
+    early = t.ticks.where("landed_at < '2024-03-15'")
+    refresh = stream._refresh
+
+    def stopped(*_):
+        raise InterruptedError
+
+    stream._refresh = stopped
+    with pytest.raises(InterruptedError):
+        stream.process(early, 0)  # the lines are stored, the results aren't
+    stream._refresh = refresh
+    stream.process(early, 0)
+    stream.process(early, 1)  # copies only
+    stream.process(t.ticks, 2)
+    stream.process(t.ticks, 2)  # replayed after it had finished
+    cell_cols = ["stock_id", "trade_date", "slot", "channel", "y", "x", "n", "pixel"]
+    assert _rows(stream.cells(), cell_cols) == _rows(t.cells(), cell_cols)
+    # Every minute that closed before the last landing was emitted once, with ticks that came in time.
+    emitted = stream.closed_minutes()
+    assert emitted.count() == emitted.select(*STOCK_DAY, "slot", "channel").distinct().count() > 0
+
+
 def test_slot_counts_split_on_time_and_late(spark):
     # Made-up ticks: one landed 5 minutes after its minute, one 12 minutes after, one in the next day.
     rows = [

@@ -87,7 +87,7 @@ def dense_images(
     for i, ch in enumerate(channels):
         pos = F.when(F.col("channel") == ch, F.lit(i * hw)).otherwise(pos)
     chosen = cells.where(F.col("channel").isin(channels))
-    idx = pos + F.col("y") * config.width + F.col("x")
+    idx = (pos + F.col("y") * config.width + F.col("x")).cast("int")
     sparse = chosen.groupBy(*STOCK_DAY, "slot").agg(
         F.array_sort(F.collect_list(F.struct(idx.alias("k"), F.col("pixel").cast("float").alias("v")))).alias("cells")
     )

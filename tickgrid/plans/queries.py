@@ -572,14 +572,12 @@ def trade_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, name: str, results: tuple[str, ...], with_prefs: bool):
-    from tickgrid.streaming.landing import TickStream, landing_source
+    from tickgrid.streaming.landing import TickStream, replayed
 
     root = _job_root(spark, name)
-    path = tables.table_path(folder, tables.TRADE_TICKS)
-    schema = spark.read.parquet(path).schema
     p = prefs.clean_prev_closes(tables.prev_closes(spark, folder)) if with_prefs else None
     stream = TickStream(spark, root, p, results=results)
-    stream.run(landing_source(spark, path, schema), f"{root}/_checkpoint")
+    stream.run(replayed(spark, tables.trade_ticks(spark, folder), f"{root}/landing"), f"{root}/_checkpoint")
     return stream
 
 

@@ -6,13 +6,16 @@ micro-batch (``foreachBatch``):
 1. keeps the first landing of every line in the batch,
 2. drops lines already in the line ledger (only the ledger partitions of the
    batch's path dates are read),
-3. appends the new lines to the ledger under ``batch_id=<n>``; a replayed
-   batch whose folder is already committed is skipped, so a restart from the
-   checkpoint never counts a line twice,
+3. stores the new lines in the ledger under ``batch_id=<n>``,
 4. refreshes the derived tables: stock-day results are recomputed for the
    stock-days the batch touched, from all their ledger lines, so late rows,
    re-landed copies and a stock-day switching to a greater file are exact;
-   per-minute out-of-session counts are appended as deltas of new lines.
+   out-of-session minutes are counted from the ledger when they are read,
+5. emits the on-time counts of minutes that closed since the batch before, and
+   marks the batch as finished.
+
+A run may stop anywhere.  A replayed batch that is finished is skipped; one whose
+lines are stored but not its results goes on from the stored lines.
 
 The ledger is the state: it is stored Parquet, partitioned by trade date,
 not an in-memory state store, so it survives executor loss and scales with
@@ -21,17 +24,23 @@ the data.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
 from tickgrid.functions import date_from_path, minute_label, stock_id_from_path
+from tickgrid.functions.clock import slot_start_second
 from tickgrid.operators import heatmap, reports
 from tickgrid.operators.audit import MINUTES_PER_DAY
 from tickgrid.operators.ticks import LINE_KEY, STOCK_DAY, with_tick_facts
 from tickgrid.plans.store import TableStore, path_exists
 
 LINE_COLUMNS = ["time_text", "price", "volume", "side"]
+LEDGER = ("source_file string, line_no bigint, time_text string, price double, volume double, side string, landed_at timestamp_ntz, "
+          "stock_id string, trade_date date, batch_id int")
+FINISHED = "batch_id int, landed_until timestamp_ntz"
 ON_TIME_SECONDS = 11 * 60
 
 RESULTS = ("cells", "quality", "slot_counts", "oos_minutes")
@@ -60,40 +69,72 @@ class TickStream:
     def ledger(self) -> DataFrame | None:
         if not path_exists(self.spark, self.ledger_path):
             return None
-        return self.spark.read.parquet(self.ledger_path)
+        return self.spark.read.schema(LEDGER).parquet(self.ledger_path)
+
+    def finished(self) -> DataFrame | None:
+        """Batches whose results are stored, with the latest landing time seen by then."""
+        path = f"{self.root}/finished"
+        return self.spark.read.schema(FINISHED).parquet(path) if path_exists(self.spark, path) else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.ledger_path}/batch_id={batch_id}"
-        if _committed(self.spark, folder):
+        before = self.finished()
+        if before is not None and not before.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        aggs = [F.any_value(c).alias(c) for c in LINE_COLUMNS] + [F.min("landed_at").alias("landed_at")]
+        folder = f"{self.ledger_path}/batch_id={batch_id}"
+        if not _committed(self.spark, folder):
+            self._new_lines(batch, batch_id).write.partitionBy("trade_date").parquet(folder)
+        new = self.ledger().where(F.col("batch_id") == batch_id)
+        dates = [r["trade_date"] for r in new.select("trade_date").distinct().collect()]
+        self._refresh(new, dates)
+        landed = new.agg(F.max("landed_at").alias("at")).first()["at"]
+        until = before.agg(F.max("landed_until").alias("at")).first()["at"] if before is not None else None
+        latest = max((t for t in (landed, until) if t is not None), default=None)
+        if "slot_counts" in self.results and self.prefs is not None and latest is not None:
+            self._emit_closed(until, latest, batch_id)
+        self.spark.createDataFrame([(batch_id, latest)], FINISHED).write.mode("append").parquet(f"{self.root}/finished")
+
+    def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """First landings of lines that no earlier batch has."""
+        aggs = [F.any_value(c).alias(c) for c in LINE_COLUMNS] + [F.min("landed_at").cast("timestamp_ntz").alias("landed_at")]
         lines = batch.groupBy(*LINE_KEY).agg(*aggs)
         keys = date_from_path("source_file")
         lines = lines.withColumn("stock_id", stock_id_from_path("source_file")).withColumn("trade_date", keys["trade_date"])
         lines = lines.checkpoint()
         dates = [r["trade_date"] for r in lines.select("trade_date").distinct().collect()]
         prior = self.ledger()
-        if prior is not None:
-            in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
-            if None in dates:
-                in_dates = in_dates | F.col("trade_date").isNull()
-            seen = prior.where(in_dates & (F.col("batch_id") < batch_id)).select(*LINE_KEY)
-            lines = lines.join(seen, LINE_KEY, "left_anti")
-        lines.write.mode("append").partitionBy("trade_date").parquet(folder)
-        new = self.spark.read.parquet(folder).withColumn("trade_date", F.col("trade_date").cast("date"))
-        self._refresh(new, dates, batch_id)
+        if prior is None:
+            return lines
+        in_dates = F.col("trade_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            in_dates = in_dates | F.col("trade_date").isNull()
+        return lines.join(prior.where(in_dates & (F.col("batch_id") < batch_id)).select(*LINE_KEY), LINE_KEY, "left_anti")
+
+    def _emit_closed(self, since, until, batch_id: int) -> None:
+        """Store the on-time counts of minutes that closed after ``since`` and up to ``until``."""
+        folder = f"{self.root}/closed_minutes/batch_id={batch_id}"
+        if _committed(self.spark, folder):
+            return
+        # Only trading days between the two times can have minutes that closed since.
+        days = None if since is None else [since.date() + datetime.timedelta(n) for n in range((until.date() - since.date()).days + 1)]
+        counts = self.store.read("slot_counts", days)
+        if counts is None:
+            return
+        closes = F.col("trade_date").cast("timestamp_ntz") + F.make_dt_interval(secs=(slot_start_second("slot") + ON_TIME_SECONDS).cast("decimal(18,6)"))
+        closed = counts.where(closes < F.lit(str(until)).cast("timestamp_ntz"))
+        if since is not None:
+            closed = closed.where(closes >= F.lit(str(since)).cast("timestamp_ntz"))
+        closed.select(*STOCK_DAY, "slot", "channel", "on_time").write.parquet(folder)
+
+    def closed_minutes(self) -> DataFrame:
+        """On-time counts as emitted when each minute closed."""
+        return self.spark.read.parquet(f"{self.root}/closed_minutes").drop("batch_id")
 
     def _day_lines(self, dates: list) -> DataFrame:
         led = self.ledger().withColumn("trade_date", F.col("trade_date").cast("date"))
         day = led.where(F.col("trade_date").isin([d for d in dates if d is not None]))
         return day.select(*LINE_KEY, *LINE_COLUMNS, "landed_at")
 
-    def _refresh(self, new: DataFrame, dates: list, batch_id: int) -> None:
-        if "oos_minutes" in self.results:
-            facts = with_tick_facts(new)
-            oos = facts.where((F.col("sec") >= 0) & (F.col("slot") < 0) & (F.col("sec") < 86400))
-            delta = oos.groupBy(F.floor(F.col("sec") / 60).cast("int").alias("minute")).agg(F.count(F.lit(1)).alias("count"))
-            delta.write.mode("append").parquet(f"{self.root}/oos_minute_deltas/batch_id={batch_id}")
+    def _refresh(self, new: DataFrame, dates: list) -> None:
         dated = [d for d in dates if d is not None]
         if not dated or not any(r in self.results for r in ("cells", "quality", "slot_counts")):
             return
@@ -135,12 +176,13 @@ class TickStream:
 
     def oos_minutes(self) -> DataFrame:
         minutes = self.spark.range(MINUTES_PER_DAY).select(F.col("id").cast("int").alias("minute"))
-        path = f"{self.root}/oos_minute_deltas"
-        if path_exists(self.spark, path):
-            sums = self.spark.read.parquet(path).groupBy("minute").agg(F.sum("count").alias("count"))
-            minutes = minutes.join(sums, "minute", "left")
-        else:
+        lines = self.ledger()
+        if lines is None:
             minutes = minutes.withColumn("count", F.lit(None).cast("long"))
+        else:
+            facts = with_tick_facts(lines).where((F.col("sec") >= 0) & (F.col("slot") < 0) & (F.col("sec") < 86400))
+            sums = facts.groupBy(F.floor(F.col("sec") / 60).cast("int").alias("minute")).agg(F.count(F.lit(1)).alias("count"))
+            minutes = minutes.join(sums, "minute", "left")
         return minutes.select(
             "minute", minute_label("minute").alias("label"), F.coalesce("count", F.lit(0)).cast("long").alias("count")
         )
@@ -175,3 +217,18 @@ def landing_source(spark: SparkSession, path: str, schema, max_files_per_trigger
     if fs.isFile(p):
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
+
+
+# Files that each part of a replayed table is written as, and that a batch reads.
+PART_FILES = 4
+
+
+def replayed(spark: SparkSession, ticks: DataFrame, folder: str, parts: int = 3) -> DataFrame:
+    """A stored tick table as a stream in landing order: ``parts`` batches, each landing after the one before."""
+    cuts = ticks.agg(F.percentile_approx("landed_at", [i / parts for i in range(1, parts)])).first()[0] or []
+    number = F.lit(0)
+    for cut in sorted(set(cuts)):
+        number = number + (F.col("landed_at").cast("timestamp_ntz") > F.lit(str(cut)).cast("timestamp_ntz")).cast("int")
+    for part in range(len(set(cuts)) + 1):
+        ticks.where(number == part).repartition(PART_FILES).write.mode("append").parquet(folder)
+    return landing_source(spark, folder, ticks.schema, PART_FILES)
