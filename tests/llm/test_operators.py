@@ -146,6 +146,19 @@ def test_secrets_with_escapes_of_any_length_and_in_many_parts():
         assert found == set(wanted)
 
 
+def test_secrets_are_literals_wherever_their_names_are_set():
+    # Made-up credentials.
+    key = "h7Gk29xQpL"
+    cases = {
+        "password = user.password": [], "secret_key = settings.SECRET_KEY": [], 'api_key = config.get("x")': [],
+        f'pwd = k\nk = "{key}"': [key], f"--pwd={key}": [key], f'pwd_{"x" * 100} = "{key}"': [key],
+        f'pwd = k\ncredential = "your_{key * 40}"\nk = other\nother = k': [],
+        'pwd = base + "9Xk2llQ"\nbase = "zz81Kq"': ["9Xk2llQ", "zz81Kq"],
+    }
+    for text, wanted in cases.items():
+        assert [text[s:e] for s, k, e in secret_scan.find_spans(text) if secret_scan.KINDS[k] == "literal"] == wanted
+
+
 def test_shared_lines(docs, empty):
     got = by_id(line_dedup.drop_shared_lines(docs))
     assert got[1]["n_dropped"] == 0 and got[2]["text"] == "" and got[2]["n_dropped"] == 2

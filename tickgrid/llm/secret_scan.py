@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,16 +28,21 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# One statement: a name, an assignment mark, then string literals joined by +, or a bare value.
-# Quoted text may hold escapes.  Values have any length: possessive matching reads each once.
+# One statement: a name, an assignment mark, then literals and names joined by +, or a bare value.
+# Names and values have any length: a run of name characters is read from its start only, and
+# possessive matching reads each value once.  Quoted text may hold escapes.
 QUOTED = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')"""
+PATH = r"[A-Za-z_][A-Za-z0-9_.]*+"
+BARE = r"""[^\s"',;(){}\[\]]"""
+MORE = rf"(?:[ \t]*+\+[ \t]*+(?:{QUOTED}|{PATH}))"
 STATEMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.\-]{0,63}+)["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-    rf"""(?P<value>{QUOTED}(?:[ \t]*\+[ \t]*(?:{QUOTED}|[A-Za-z_][A-Za-z0-9_.]{{0,63}}+))*|[^\s"',;(){{}}\[\]]++)""",
+    r"""(?<![A-Za-z0-9_.\-])[0-9.\-]*+(?P<name>[A-Za-z_][A-Za-z0-9_.\-]*+)["']?\]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+    rf"""(?:(?P<joined>{QUOTED}{MORE}*+|{PATH}{MORE}++(?!{BARE}))|(?P<bare>{BARE}++))""",
     re.A,
 )
-PART = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'+]+)""", re.A)
-NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z", re.A)
+PART = re.compile(rf""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|({PATH})""", re.A)
+# A bare value made of plain words is the name of something; a secret without quotes has digits between its letters.
+REFERENCE = re.compile(r"[A-Za-z_]++[0-9]{0,2}(?:\.[A-Za-z_]++[0-9]{0,2})*+", re.A)
 
 # Weights of the words within a name: how strongly each says that the value is a secret.
 NAME_WEIGHTS = {
@@ -44,10 +50,8 @@ NAME_WEIGHTS = {
     "token": 2.5, "apikey": 3.0, "bearer": 2.5, "auth": 1.5, "private": 1.5, "access": 1.0, "api": 1.0, "key": 1.5,
     "signing": 1.0, "encryption": 1.0, "salt": 1.5, "license": 0.5,
 }
-# Words that mark a value as a sample or a reference instead of a secret.
-PLACEHOLDERS = ("example", "changeme", "placeholder", "your", "xxxx", "****", "<", "${", "{{", "none", "null", "true", "false")
-# Values beyond this length hold such words by chance.
-LONG_VALUE = 256
+# Words that mark a value as a sample or a template.  Short ones count as whole words only, as long keys hold them by chance.
+SAMPLE = re.compile(r"(?i:example|changeme|placeholder)|(?<![A-Za-z])(?i:your|none|null|true|false)(?![a-z])|x{4}|X{4}|\*{4}|<|\$\{|\{\{")
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 LIMIT = 4.0
 
@@ -65,41 +69,82 @@ def name_score(name: str) -> float:
 
 def literal_score(value: str) -> float:
     """How much a value looks like a secret: 0 for short or sample values, up to 3."""
-    low = value.lower()
-    if len(value) < 8 or " " in value or len(value) <= LONG_VALUE and any(p in low for p in PLACEHOLDERS):
+    if len(value) < 8 or " " in value or SAMPLE.search(value):
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(3.0, entropy(value) / 2 + (kinds >= 3) * 0.5)
 
 
+@dataclass
+class Statement:
+    """An assignment: its name, the spans of its own literals, and the names that its value refers to."""
+
+    name: str
+    literals: list[tuple[int, int]]
+    names: list[str]
+
+
+def statements(text: str) -> list[Statement]:
+    """All assignments of a text in order.  Calls, attribute paths and plain names are references, not literals."""
+    found = []
+    for m in STATEMENT.finditer(text):
+        literals, names = [], []
+        if m["bare"]:
+            start, end = m.span("bare")
+            if REFERENCE.fullmatch(m["bare"]) or text[end : end + 1] in ("(", "["):
+                names.append(m["bare"])
+            else:
+                literals.append((start, end))
+        else:
+            for p in PART.finditer(text, *m.span("joined")):
+                if p.lastindex == 3:
+                    names.append(p[3])
+                elif p[p.lastindex]:
+                    literals.append(p.span(p.lastindex))
+        found.append(Statement(m["name"], literals, names))
+    return found
+
+
+def links(found: list[Statement]) -> list[list[int]]:
+    """Statements that each one refers to: the last one before it that sets the name, else the first after it."""
+    first: dict[str, int] = {}
+    for i, s in enumerate(found):
+        first.setdefault(s.name, i)
+    last: dict[str, int] = {}
+    out = []
+    for i, s in enumerate(found):
+        out.append([last.get(n, first.get(n, i)) for n in s.names])
+        last[s.name] = i
+    return out
+
+
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """Spans of literals with the best score over all names they reach.
+    """Spans of literals with the best score of the names they reach, wherever these stand.
 
-    A value that is itself a name passes the literal of that name on, in text
-    order, so ``k = "..."; password = k`` scores the literal by ``password``.
+    ``password = k`` scores the literal of ``k`` by ``password``, also if ``k`` is set
+    further down.  Statements are visited from the most telling name on and once each, so
+    that time grows with the text.  Literals joined to one value are scored as a whole,
+    or each for itself if the whole doesn't look like a secret.
     """
-    known: dict[str, dict[tuple[int, int, str], None]] = {}
-    best: dict[tuple[int, int], float] = {}
-    for m in STATEMENT.finditer(text):
-        parts: dict[tuple[int, int, str], None] = {}  # distinct, in order
-        base = m.start("value")
-        for p in PART.finditer(m["value"]):
-            group = p.lastindex
-            if group == 3 and p[3] in known:
-                parts.update(known[p[3]])
-            elif p[group]:
-                parts[base + p.start(group), base + p.end(group), p[group]] = None
-        name = m["name"]
-        known[name] = parts
-        sensitive = name_score(name)
-        if not sensitive or not parts:
-            continue
-        value = literal_score("".join(x[2] for x in parts))
-        if not value:
-            continue
-        for start, end, _ in parts:
-            best[start, end] = max(best.get((start, end), 0.0), sensitive + value)
-    return [(s, e, score) for (s, e), score in best.items()]
+    found = statements(text)
+    scores = [name_score(s.name) for s in found]
+    linked = links(found)
+    seen, best = [False] * len(found), []
+    for root in sorted((i for i, score in enumerate(scores) if score), key=lambda i: (-scores[i], -i)):
+        ahead, reached = [root], []
+        while ahead:
+            i = ahead.pop()
+            if not seen[i]:
+                seen[i] = True
+                reached += found[i].literals
+                ahead += linked[i]
+        reached.sort()
+        whole = literal_score("".join(text[s:e] for s, e in reached))
+        for s, e in reached:
+            value = whole or literal_score(text[s:e])
+            if value:
+                best.append((s, e, scores[root] + value))
+    return best
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
