@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickgrid.llm.components import stored
 from tickgrid.llm.running import uniform
 from tickgrid.llm.textscan import SPACE, Scan, bare, opening, scan, slices
 from tickgrid.session import shared_dir
@@ -32,6 +33,8 @@ FEATURES = 1 << 18
 # Rows that train a scorer, and how many of them have to hold a feature before it counts.
 SAMPLE_ROWS = 20_000
 LEAST_ROWS = 3
+# Features that a scorer may use.
+STRONGEST = 1 << 13
 
 
 def _hashes(words: tuple[str, ...]) -> np.ndarray:
@@ -101,19 +104,24 @@ def features(found: Scan, given: dict[str, np.ndarray]) -> tuple[np.ndarray, np.
     return pairs // FEATURES, pairs % FEATURES
 
 
-def fit_scorer(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, passes: int = 30, batch: int = 256, rate: float = 1.0) -> tuple[np.ndarray, float]:
-    """Logistic regression on presence features with soft labels: weights and bias.
+def leanings(in_bad: np.ndarray, in_all: np.ndarray, bad: float, n: int) -> np.ndarray:
+    """How much more often bad texts hold each feature than good ones, or less often, beyond two standard errors.
 
-    Each feature counts by how much more often bad texts hold it than good ones, less two
-    standard errors, so that rare words without a clear side have no say.
+    Rare words without a clear side have no say, nor have those in fewer than ``LEAST_ROWS`` texts.  Only the
+    ``STRONGEST`` features keep theirs, so that a training row has a bounded size however long its text.
     """
-    weights, n, bad = np.zeros(FEATURES), len(labels), labels.sum()
-    bias = float(np.log((bad + 0.5) / (n - bad + 0.5)))
-    in_bad = np.bincount(columns, labels[rows], minlength=FEATURES)
-    in_good = np.maximum(np.bincount(columns, minlength=FEATURES) - in_bad, 0)
+    in_good = np.maximum(in_all - in_bad, 0)
     lean = np.log((in_bad + 1) / (bad + 2)) - np.log((in_good + 1) / (n - bad + 2))
     lean = np.maximum(np.abs(lean) - 2 * np.sqrt(1 / (in_bad + 1) + 1 / (in_good + 1)), 0)
-    lean[in_bad + in_good < LEAST_ROWS] = 0
+    lean[in_all < LEAST_ROWS] = 0
+    lean[np.argsort(-lean, kind="stable")[STRONGEST:]] = 0
+    return lean
+
+
+def fit_scorer(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, lean: np.ndarray, passes: int = 30, batch: int = 256, rate: float = 1.0) -> tuple[np.ndarray, float]:
+    """Logistic regression on presence features, which count by their ``lean``, with soft labels: weights and bias."""
+    weights, n, bad = np.zeros(FEATURES), len(labels), labels.sum()
+    bias = float(np.log((bad + 0.5) / (n - bad + 0.5)))
     keep = lean[columns] > 0
     rows, columns = rows[keep], columns[keep]
     first = np.searchsorted(rows, np.arange(n + 1))
@@ -180,12 +188,29 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
             known = (beliefs[x][given[x] + (batch.column(f"{x}_label").to_numpy() << LABELLERS[x])] for x in names)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(columns, pa.int32())), *map(pa.array, known)], ["columns", *names])
 
-    sample = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("text", *(f"{x}_label" for x in names))
-              .mapInArrow(learn, "columns array<int>, " + ", ".join(f"{x} double" for x in names)).toArrow())
+    # The features of whole texts stay in Spark.  Sums by feature, at most one row each, tell which ones matter.
+    fields = "columns array<int>, " + ", ".join(f"{x} double" for x in names)
+    sample = stored(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("text", *(f"{x}_label" for x in names)).mapInArrow(learn, fields))
+    totals = [F.count("*").alias("texts"), *(F.sum(x).alias(x) for x in names)]
+    by_feature = sample.select(F.explode("columns").alias("feature"), *names).groupBy("feature").agg(*totals).toArrow()
+    whole = sample.agg(*totals).first()
+    held = {x: np.bincount(by_feature["feature"].to_numpy(), by_feature[x].to_numpy(), minlength=FEATURES) for x in ("texts", *names)}
+    leans = [leanings(held[x], held["texts"], whole[x] or 0.0, whole["texts"]) for x in names]
+    useful = np.any(np.array(leans) > 0, axis=0)
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("columns")
+            columns, keep = lists.flatten().to_numpy(), useful[lists.flatten().to_numpy()]
+            ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))))
+            first = np.concatenate(([0], np.cumsum(keep)))[ends]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(columns[keep], pa.int32())),
+                                              *map(batch.column, names)], ["columns", *names])
+
+    sample = sample.mapInArrow(trim, fields).toArrow()
     lists = sample["columns"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    rows, columns = np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy()
-    sent = spark.sparkContext.broadcast([fit_scorer(rows, columns, sample[x].to_numpy()) for x in names])
+    rows, columns = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy()
+    sent = spark.sparkContext.broadcast([fit_scorer(rows, columns, sample[x].to_numpy(), lean) for x, lean in zip(names, leans)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
