@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
 from tickgrid.operators import frames as frame_ops
-from tickgrid.operators import heatmap, prefs
-from tickgrid.operators.ticks import STOCK_DAY, tick_files
+from tickgrid.operators import bars, heatmap, prefs
+from tickgrid.operators.ticks import STOCK_DAY, tick_files, with_counted_flag
 from tickgrid.plans.ingest import TickIngest
 from tickgrid.plans.store import TableStore, complete_version, new_version, path_exists
 from tickgrid.sources import closes, drop
@@ -39,6 +39,33 @@ def stored_prefs(store: TableStore) -> DataFrame:
     return p.select(*STOCK_DAY, "pref")
 
 
+def repair_closes(spark: SparkSession, trade_ticks: DataFrame, raw_prev_closes: DataFrame, root: str) -> DataFrame:
+    """Store the feed's closes, with gaps filled from the trades of the day before, for the next build to use.
+
+    A one-row report of the check is written beside them.  Returns the closes of
+    every traded stock-day with where they come from.
+    """
+    store = TableStore(spark, root)
+    upsert_prev_closes(store, raw_prev_closes)
+    files = with_counted_flag(tick_files(trade_ticks))
+    repaired = bars.repaired_closes(trade_ticks, files, prefs.clean_prev_closes(raw_prev_closes)).checkpoint()
+    filled = repaired.where("source = 'trades'").select(*STOCK_DAY, "pref", F.lit(None).cast("long").alias("rec_no"))
+    store.replace("prev_closes", filled, filled.select(*STOCK_DAY), STOCK_DAY)
+    bars.close_check(repaired).write.mode("errorifexists").parquet(f"{store.root}/reports/close_check/{new_version()}")
+    return repaired
+
+
+def store_minute_bars(
+    spark: SparkSession, trade_ticks: DataFrame, closes_by_day: DataFrame, root: str, config: HeatmapConfig = DEFAULT
+) -> DataFrame:
+    """Store the minute bars of every stock-day in ``trade_ticks``, replacing only theirs; returns all stored bars."""
+    store = TableStore(spark, root)
+    fmap = heatmap.file_map(trade_ticks, closes_by_day, config).checkpoint()
+    found = bars.minute_bars(trade_ticks, heatmap.built_files(fmap), config)
+    store.replace("minute_bars", found, fmap.where("counted").select(*STOCK_DAY), STOCK_DAY)
+    return store.read("minute_bars")
+
+
 def build_files(
     spark: SparkSession,
     store: TableStore,

@@ -504,6 +504,24 @@ def build_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     return status.select(*heatmap.STATUS_COLUMNS)
 
 
+def repair_prev_closes(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the close feed against the trades, fill its gaps from the trading day before and store the result."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    return jobs.repair_closes(spark, t.ticks, t.raw_prev_closes, _job_root(spark, "repair_closes")).select(
+        "stock_id", "trade_date", "recorded", "traded_close", "own_close", "pref", "source")
+
+
+def build_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Price, volume and turnover of every session minute of every built stock-day, stored by date."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    return jobs.store_minute_bars(spark, t.ticks, t.prefs, _job_root(spark, "minute_bars")).select(
+        "stock_id", "trade_date", "slot", "open", "high", "low", "close", "volume", "turnover", "trades")
+
+
 def build_heatmaps_from_drop(spark: SparkSession, folder: str, close_file: str | None = "*/pref_archive.parquet") -> DataFrame:
     """Whole heatmap job straight from a raw file drop; returns the stored cells."""
     from tickgrid.plans import jobs
