@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
 from tickgrid.operators import frames as frame_ops
-from tickgrid.operators import bars, heatmap, prefs
+from tickgrid.operators import bars, forecast, heatmap, prefs
 from tickgrid.operators.ticks import STOCK_DAY, tick_files, with_counted_flag
 from tickgrid.plans.ingest import TickIngest
 from tickgrid.plans.store import TableStore, complete_version, new_version, path_exists
@@ -348,6 +348,29 @@ def export_frames(spark: SparkSession, root: str, config: HeatmapConfig = DEFAUL
     return store.read("frames")
 
 
+def forecast_frames(spark: SparkSession, cells: DataFrame, built: DataFrame, root: str, config: HeatmapConfig = DEFAULT) -> DataFrame:
+    """Forecast the next frames of the later trading days of ``built`` with weights learned from the earlier ones.
+
+    Weights already stored at ``root`` are used as they are.  The losses of the
+    forecasts and of two simple baselines are written beside them.  Returns the stored forecasts.
+    """
+    root = root.rstrip("/")
+    dates = forecast.learning_dates(built).checkpoint()
+    known = forecast.known_positions(cells, config)
+    learned = complete_version(spark, f"{root}/frame_weights")
+    if learned is None:
+        learned = f"{root}/frame_weights/{new_version()}"
+        forecast.learn_weights(known.join(dates.where("learning"), "trade_date", "left_semi")).write.parquet(learned)
+    later = dates.where("not learning")
+    found = forecast.forecast_frames(known.join(later, "trade_date", "left_semi"), spark.read.parquet(learned))
+    path = f"{root}/frame_forecasts/{new_version()}"
+    found.write.parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path)
+    of_later = lambda rows: rows.join(later, "trade_date", "left_semi")
+    forecast.forecast_losses(of_later(cells), of_later(built), stored, config).write.parquet(f"{root}/reports/forecast_losses/{new_version()}")
+    return stored
+
+
 def write_audit_reports(spark: SparkSession, trade_ticks: DataFrame, out: str, k: int = 10) -> DataFrame:
     """Out-of-session audit: minute CSV (``minute,count``), gap shares and top minutes; returns totals."""
     from tickgrid.operators import audit

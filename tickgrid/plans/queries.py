@@ -437,6 +437,14 @@ def next_frame_loss_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     return frames.next_frame_loss_by_slot(t.cells(), t.built(), tables.frame_forecasts(spark, folder), t.config)
 
 
+def forecast_next_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every next minute's frame on the later trading days, with weights learned from the earlier ones."""
+    from tickgrid.plans import jobs
+
+    t = TickTables(spark, folder)
+    return jobs.forecast_frames(spark, t.cells().checkpoint(), t.built().checkpoint(), _job_root(spark, "forecast_frames"), t.config)
+
+
 # Raw file drops ----------------------------------------------------------------------------
 
 
