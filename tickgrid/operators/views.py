@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
+from tickgrid.operators.packing import unpack_images
 from tickgrid.operators.ticks import STOCK_DAY
 
 
@@ -72,35 +73,31 @@ def difference_extent(cells: DataFrame, metadata: DataFrame, config: HeatmapConf
     return slots.unionByName(days)
 
 
-def dense_images(
+def packed_images(
     cells: DataFrame, metadata: DataFrame, channels: list[int], config: HeatmapConfig = DEFAULT
 ) -> DataFrame:
-    """Zero-filled per-slot images over the chosen channels, as ``array<float>``.
+    """Every slot image of every stock-day of ``metadata`` as ``packed``: its size and its cells alone.
 
     Index is ``position(channel) * H * W + y * W + x``.  Each (stock-day, slot)
     group collects at most ``len(channels) * H * W`` cells, so no group is
-    unbounded; every stock-day of ``metadata`` gets all its slots.
+    unbounded.  Sorts and shuffles move packed images; :func:`unpack_images` fills them last.
     """
     hw = config.height * config.width
-    size = len(channels) * hw
     pos = F.lit(0)
     for i, ch in enumerate(channels):
         pos = F.when(F.col("channel") == ch, F.lit(i * hw)).otherwise(pos)
     chosen = cells.where(F.col("channel").isin(channels))
     idx = (pos + F.col("y") * config.width + F.col("x")).cast("int")
-    sparse = chosen.groupBy(*STOCK_DAY, "slot").agg(
-        F.array_sort(F.collect_list(F.struct(idx.alias("k"), F.col("pixel").cast("float").alias("v")))).alias("cells")
-    )
+    sparse = chosen.groupBy(*STOCK_DAY, "slot").agg(F.collect_list(F.struct(idx.alias("at"), F.col("pixel").cast("float").alias("v"))).alias("cells"))
     grid = slot_grid(metadata, config).join(sparse, [*STOCK_DAY, "slot"], "left")
+    return grid.select(*STOCK_DAY, F.col("slot").cast("int"), F.struct(F.lit(len(channels) * hw).alias("size"), "cells").alias("packed"))
 
-    def zeros(n: F.Column | int) -> F.Column:
-        return F.array_repeat(F.lit(0.0).cast("float"), n)
 
-    # Each cell brings the zeros up to the next one, so a frame is filled in one pass.
-    following = lambda i: F.coalesce(F.get("cells", i + 1)["k"], F.lit(size))
-    filled = F.flatten(F.transform("cells", lambda c, i: F.concat(F.array(c["v"]), zeros(following(i) - c["k"] - 1))))
-    dense = F.when(F.col("cells").isNull(), zeros(size)).otherwise(F.concat(zeros(F.get("cells", F.lit(0))["k"]), filled))
-    return grid.select(*STOCK_DAY, F.col("slot").cast("int"), dense.alias("pixels"))
+def dense_images(
+    cells: DataFrame, metadata: DataFrame, channels: list[int], config: HeatmapConfig = DEFAULT
+) -> DataFrame:
+    """Zero-filled per-slot images over the chosen channels, as ``pixels array<float>``; see :func:`packed_images`."""
+    return unpack_images(packed_images(cells, metadata, channels, config), {"packed": "pixels"})
 
 
 def frame_timeline(cells: DataFrame, metadata: DataFrame, channel: int = 0, config: HeatmapConfig = DEFAULT) -> DataFrame:
