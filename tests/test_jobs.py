@@ -91,3 +91,12 @@ def test_daily_passes_equal_one_build(spark, sf0001):
     # Ticks that are gone take their heatmaps with them, although the date has no cells left.
     jobs.daily_incremental(spark, ticks.withColumn("price", F.lit(None).cast("double")), t.raw_prev_closes, root)
     assert jobs.TableStore(spark, root).read("cells").isEmpty()
+
+
+def test_a_batch_reads_only_its_own_ticks(spark, sf0001):
+    t = queries.TickTables(spark, sf0001)
+    plan = jobs.batch_plan(t.ticks, 40).checkpoint()
+    folder = jobs.batch_ticks(spark, t.ticks, plan, _root())
+    files = {r[0] for r in spark.read.parquet(f"{folder}/batch=1").select("source_file").distinct().collect()}
+    assert files == {r[0] for r in plan.where("batch = 1").select("source_file").collect()}
+    assert spark.read.parquet(folder).count() == t.ticks.count()
