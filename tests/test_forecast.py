@@ -50,3 +50,16 @@ def test_first_dates_are_for_learning(spark):
     assert got == {d: d <= 8 for d in range(1, 11)}
     one = forecast.learning_dates(built.limit(1)).first()
     assert not one["learning"]
+
+
+def test_losses_equal_those_of_dense_frames(spark):
+    series = {0: 0.5, 1: 0.25, 9: 0.5, 237: 0.1, 238: 0.2}
+    cells = made_up(spark, [("600000", "2024-01-02", s, 0, 1, 1, p) for s, p in series.items()] + [("600000", "2024-01-02", 7, 1, 2, 2, 0.5)])
+    weights = spark.createDataFrame([(0.5, 0.5)], "of_now double, of_mean double")
+    got = forecast.forecast_losses(forecast.position_runs(cells), cells.select("stock_id", "trade_date").distinct(), weights).first()
+    dense = np.zeros((2, DEFAULT.t_slots))
+    dense[0, list(series)], dense[1, 7] = list(series.values()), 0.5
+    now, after = dense[:, :-1], dense[:, 1:]
+    mean = dense.cumsum(axis=1)[:, :-1] / np.arange(1, DEFAULT.t_slots)
+    loss = lambda d: 0.5 * (d**2).sum() / (238 * 2048)
+    assert tuple(got) == pytest.approx((1, loss(after - 0.5 * now - 0.5 * mean), loss(after - now), loss(after)))
