@@ -100,3 +100,15 @@ def test_a_batch_reads_only_its_own_ticks(spark, sf0001):
     files = {r[0] for r in spark.read.parquet(f"{folder}/batch=1").select("source_file").distinct().collect()}
     assert files == {r[0] for r in plan.where("batch = 1").select("source_file").collect()}
     assert spark.read.parquet(folder).count() == t.ticks.count()
+
+
+def test_exported_frames_are_not_shuffled_filled(spark, sf0001):
+    t = queries.TickTables(spark, sf0001)
+    root = _root()
+    jobs.build_heatmaps(spark, t.ticks, t.raw_prev_closes, root)
+    stored = jobs.export_frames(spark, root)
+    assert stored.count() == 239 * t.built().count()
+    some = t.built().limit(1).select(*STOCK_DAY).checkpoint()
+    again = jobs.export_frames(spark, root, stock_days=some)
+    assert again.count() == stored.count()
+    assert again.selectExpr("sum(aggregate(pixels, 0D, (a, v) -> a + v))").first()[0] > 0
