@@ -137,12 +137,18 @@ def next_frame_errors(cells: DataFrame, forecasts: DataFrame | None = None, conf
     """
     pixel, zero = F.col("pixel").cast("float").cast("double"), F.lit(0.0)
 
-    def part(rows: DataFrame, slot: F.Column, model: F.Column, persistence: F.Column) -> DataFrame:
-        return rows.select(*STOCK_DAY, slot.cast("int").alias("slot"), "channel", "y", "x", model.alias("model"), persistence.alias("persistence"))
+    def part(slot: F.Column, model: F.Column, persistence: F.Column) -> F.Column:
+        return F.struct(slot.cast("int").alias("slot"), model.alias("model"), persistence.alias("persistence"))
 
-    parts = part(cells, F.col("slot") - 1, pixel, pixel).unionByName(part(cells, F.col("slot"), zero, -pixel))
+    position = [*STOCK_DAY, "channel", "y", "x"]
+    rows = cells.select(*position, "slot", pixel.alias("pixel"), F.lit(False).alias("given"))
     if forecasts is not None:
-        parts = parts.unionByName(part(forecasts, F.col("slot"), -F.col("pixel"), zero))
+        rows = rows.unionByName(forecasts.select(*position, "slot", "pixel", F.lit(True).alias("given")))
+    # Each cell counts as the next frame of one slot and the frame of another.  It is shuffled before it
+    # is doubled, by stock-day, which also serves the sums and joins that follow.
+    pixel = F.col("pixel")
+    held = F.array(part(F.col("slot") - 1, pixel, pixel), part(F.col("slot"), zero, -pixel))
+    parts = rows.repartition(*STOCK_DAY).select(*position, F.inline(F.when(F.col("given"), F.array(part(F.col("slot"), -pixel, zero))).otherwise(held)))
     return parts.where(F.col("slot").between(0, config.t_slots - 2)).groupBy(*STOCK_DAY, "slot", "channel", "y", "x").agg(
         F.sum("model").alias("model") if forecasts is not None else F.lit(None).cast("double").alias("model"), F.sum("persistence").alias("persistence"))
 
