@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tickgrid.operators import frames, packing
 
@@ -57,3 +58,11 @@ def test_sequences_of_packed_frames(spark):
     assert [(r["steps"], r["valid"]) for r in found] == [(239, True)] * 2
     dense = np.array([r["pixels"] for r in rows(frames.heatmap_frames(cells, built))])
     assert np.array_equal(np.concatenate([r["frames"] for r in found]), dense)
+
+
+def test_scaling_packed_frames(spark):
+    cells, built = made_up(spark)
+    dense, packed = (frames.heatmap_frames(cells, built, packed=p) for p in (False, True))
+    assert rows(frames.frame_standardize(packed)) == rows(frames.frame_standardize(dense))
+    added = [frames.slot_embedding_add(f, frames.slot_means(f)) for f in (packed, dense.withColumn("z", F.col("pixels")))]
+    assert np.allclose(*([r["z"] for r in rows(a)] for a in added), atol=1e-5)
