@@ -66,3 +66,13 @@ def test_scaling_packed_frames(spark):
     assert rows(frames.frame_standardize(packed)) == rows(frames.frame_standardize(dense))
     added = [frames.slot_embedding_add(f, frames.slot_means(f)) for f in (packed, dense.withColumn("z", F.col("pixels")))]
     assert np.allclose(*([r["z"] for r in rows(a)] for a in added), atol=1e-5)
+
+
+def test_a_stock_day_moves_as_one_row(spark):
+    cells, built = made_up(spark)
+    days = frames.heatmap_frames(cells, built, packed=True)
+    assert days.count() == 2 and days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = plan(frames.next_frame_pairs(days))
+    assert "Window" not in pairs and "explode" not in pairs
+    assert "Join" not in plan(frames.slot_embedding_add(days.checkpoint(), frames.slot_means(days)))
+    assert frames.slot_embedding_add(days.limit(0), frames.slot_means(days.limit(0))).isEmpty()
