@@ -104,3 +104,15 @@ def test_slot_counts_split_on_time_and_late(spark):
 
     got = {(r["slot"], r["channel"]): (r["on_time"], r["late"]) for r in slot_counts(df).collect()}
     assert got == {(1, 0): (1, 1), (2, 1): (0, 1)}
+
+
+def test_keys_are_read_once_per_file(spark):
+    # Made-up lines: two of one file, one of them landed twice, and one of a file without a date.
+    rows = [("/t/20240102/600000.csv", 1, "09:31:00"), ("/t/20240102/600000.csv", 1, "09:30:00"), ("/t/20240102/600000.csv", 2, "09:32:00"), ("/t/x/600001.csv", 1, "09:33:00")]
+    batch = spark.createDataFrame(rows, "source_file string, line_no bigint, at string").selectExpr(
+        "source_file", "line_no", "'09:30:00' AS time_text", "10D AS price", "100D AS volume", "'B' AS side", "CAST('2024-01-02 ' || at AS timestamp_ntz) AS landed_at")
+    lines = TickStream(spark, tempfile.mkdtemp(prefix="tickgrid-stream-"), None)._new_lines(batch, 0)
+    plan = lines._jdf.queryExecution().executedPlan().toString().lower()
+    assert "regexp" not in plan and "aggregate" in plan  # lines go to the ledger without being stored before
+    assert {(r["stock_id"], str(r["trade_date"]), r["line_no"], r["landed_at"].minute) for r in lines.collect()} == {
+        ("600000", "2024-01-02", 1, 30), ("600000", "2024-01-02", 2, 32), ("600001", "None", 1, 33)}

@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickgrid.config import DEFAULT, HeatmapConfig
-from tickgrid.functions import date_from_path, minute_label, stock_id_from_path
+from tickgrid.functions import minute_label
 from tickgrid.functions.clock import slot_start_second
 from tickgrid.operators import heatmap, reports
 from tickgrid.operators.audit import MINUTES_PER_DAY
-from tickgrid.operators.ticks import LINE_KEY, STOCK_DAY, with_tick_facts
+from tickgrid.operators.ticks import LINE_KEY, STOCK_DAY, tick_files, with_tick_facts
 from tickgrid.plans.store import TableStore, path_exists
 
 LINE_COLUMNS = ["time_text", "price", "volume", "side"]
@@ -96,11 +96,10 @@ class TickStream:
     def _new_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """First landings of lines that no earlier batch has."""
         aggs = [F.any_value(c).alias(c) for c in LINE_COLUMNS] + [F.min("landed_at").cast("timestamp_ntz").alias("landed_at")]
-        lines = batch.groupBy(*LINE_KEY).agg(*aggs)
-        keys = date_from_path("source_file")
-        lines = lines.withColumn("stock_id", stock_id_from_path("source_file")).withColumn("trade_date", keys["trade_date"])
-        lines = lines.checkpoint()
-        dates = [r["trade_date"] for r in lines.select("trade_date").distinct().collect()]
+        # Keys are read from each path once, not for every line of its file.
+        files = tick_files(batch).drop("date_rule")
+        lines = batch.groupBy(*LINE_KEY).agg(*aggs).join(files, "source_file")
+        dates = [r["trade_date"] for r in files.select("trade_date").distinct().collect()]
         prior = self.ledger()
         if prior is None:
             return lines
