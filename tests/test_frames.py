@@ -94,3 +94,19 @@ def test_slot_embedding_add_matches_numpy_layer_norm(spark):
     expect = sorted(expect, key=lambda v: v[0])
     for row, e in zip(got, expect):
         assert np.allclose(np.array(row["z"]), e, atol=1e-4)
+
+
+def test_extents_of_filled_and_empty_slots(spark):
+    from tickgrid.operators.views import difference_extent
+
+    dated = lambda df: df.withColumn("trade_date", F.col("trade_date").cast("date"))
+    rows = [("a", "2024-01-02", 5, 0, 1, 1, 0.5), ("a", "2024-01-02", 5, 1, 1, 1, 0.75), ("a", "2024-01-02", 7, 0, 1, 1, 0.125), ("a", "2024-01-02", 7, 1, 2, 1, 0.5)]
+    cells = dated(spark.createDataFrame(rows, "stock_id string, trade_date string, slot int, channel int, y int, x int, pixel double"))
+    built = dated(spark.createDataFrame([("a", "2024-01-02"), ("b", "2024-01-02")], "stock_id string, trade_date string"))
+    df = difference_extent(cells, built)
+    # Slots are no part of what is dealt out, so empty ones are never moved.
+    dealt = [x.split(")")[0] for x in df._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1:]]
+    assert dealt and not any("slot" in x for x in dealt)
+    got = {(r["stock_id"], r["slot"]): r["extent"] for r in df.collect()}
+    assert len(got) == df.count() == 2 * 240 and {s for _, s in got} == {None, *range(239)}
+    assert {k: v for k, v in got.items() if v} == {("a", 5): 0.25, ("a", 7): 0.5, ("a", None): pytest.approx(0.5 / 239)}

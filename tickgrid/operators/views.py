@@ -56,21 +56,22 @@ def total_activity_mean(cells: DataFrame, config: HeatmapConfig = DEFAULT) -> Da
     return cells.groupBy(*STOCK_DAY, "y", "x").agg((F.sum("pixel") / F.lit(float(config.t_slots))).alias("mean_total"))
 
 
-def slot_grid(metadata: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
-    """Every stock-day of ``metadata`` times every slot 0..t_slots-1."""
-    return metadata.select(*STOCK_DAY, F.explode(F.sequence(F.lit(0), F.lit(config.t_slots - 1))).alias("slot"))
-
-
 def difference_extent(cells: DataFrame, metadata: DataFrame, config: HeatmapConfig = DEFAULT) -> DataFrame:
-    """Largest |buy - sell| per slot image (239 rows) and of the day-mean image (slot null)."""
-    per_slot = buy_sell_difference(cells).groupBy(*STOCK_DAY, "slot").agg(F.max(F.abs("diff")).alias("extent"))
-    slots = slot_grid(metadata, config).join(per_slot, [*STOCK_DAY, "slot"], "left")
-    slots = slots.select(*STOCK_DAY, F.col("slot").cast("int"), F.coalesce("extent", F.lit(0.0)).alias("extent"))
-    day = buy_sell_difference_mean(cells, config).groupBy(*STOCK_DAY).agg(F.max(F.abs("mean_diff")).alias("extent"))
-    days = metadata.select(*STOCK_DAY).join(day, STOCK_DAY, "left").select(
-        *STOCK_DAY, F.lit(None).cast("int").alias("slot"), F.coalesce("extent", F.lit(0.0)).alias("extent")
-    )
-    return slots.unionByName(days)
+    """Largest |buy - sell| per slot image (239 rows) and of the day-mean image (slot null).
+
+    Extents of a stock-day are held as one row, to which its empty slots are added at the end.
+    """
+    held = cells.repartition(*STOCK_DAY)
+    image = lambda slot, extent: F.struct(slot.cast("int").alias("slot"), extent.alias("extent"))
+    per_slot = buy_sell_difference(held).groupBy(*STOCK_DAY, "slot").agg(F.max(F.abs("diff")).alias("extent"))
+    inside = F.when(F.col("slot").between(0, config.t_slots - 1), image(F.col("slot"), F.col("extent")))
+    slots = per_slot.groupBy(*STOCK_DAY).agg(F.collect_list(inside).alias("slots"))
+    day = buy_sell_difference_mean(held, config).groupBy(*STOCK_DAY).agg(F.max(F.abs("mean_diff")).alias("mean"))
+    days = metadata.select(*STOCK_DAY).join(slots, STOCK_DAY, "left").join(day, STOCK_DAY, "left")
+    filled = F.coalesce("slots", F.array().cast("array<struct<slot:int,extent:double>>"))
+    empty = F.array_except(F.sequence(F.lit(0), F.lit(config.t_slots - 1)), filled["slot"])
+    images = F.concat(filled, F.transform(empty, lambda slot: image(slot, F.lit(0.0))), F.array(image(F.lit(None), F.coalesce("mean", F.lit(0.0)))))
+    return days.select(*STOCK_DAY, F.inline(images))
 
 
 def packed_days(
