@@ -112,3 +112,19 @@ def test_exported_frames_are_not_shuffled_filled(spark, sf0001):
     again = jobs.export_frames(spark, root, stock_days=some)
     assert again.count() == stored.count()
     assert again.selectExpr("sum(aggregate(pixels, 0D, (a, v) -> a + v))").first()[0] > 0
+
+
+def test_stock_days_that_keep_their_rows_are_not_counted_again(spark, monkeypatch):
+    # Made-up trades of one stock-day, delivered in a greater file first.
+    def ticks(path):
+        return spark.createDataFrame([(path, 1, "09:31:00", 10.0, 100.0, "B")], "source_file string, line_no bigint, time_text string, price double, volume double, side string").selectExpr(
+            "*", "CAST('2024-01-02 10:00:00' AS timestamp_ntz) AS landed_at")
+
+    closes = spark.createDataFrame([(1, "600000", "2024-01-02", "10")], "rec_no bigint, stock_id string, trade_date string, prev_close string")
+    files, bins = [], jobs.heatmap.counted_tick_bins
+    monkeypatch.setattr(jobs.heatmap, "counted_tick_bins", lambda t, fmap, config: files.append(fmap.count()) or bins(t, fmap, config))
+    root = tempfile.mkdtemp(prefix="tickgrid-job-")
+    for path in ("/t/b/20240102/600000.csv", "/t/a/20240102/600000.csv"):
+        jobs.build_heatmaps(spark, ticks(path), closes, root)
+    assert files == [1, 0]
+    assert TableStore(spark, root).read("cells").count() == 1

@@ -118,8 +118,9 @@ def store_build(
     rebuilt = rebuilt.checkpoint()
     targets = rebuilt.select(*STOCK_DAY)
 
-    cells = heatmap.cells_from_bins(heatmap.counted_tick_bins(ticks, fmap, config), config)
-    store.replace("cells", cells.join(targets, STOCK_DAY, "left_semi").select(*CELL_COLUMNS), targets, STOCK_DAY)
+    # Stock-days that keep their stored rows are left out of the file list, before any of their ticks is counted.
+    cells = heatmap.cells_from_bins(heatmap.counted_tick_bins(ticks, fmap.join(targets, STOCK_DAY, "left_semi"), config), config)
+    store.replace("cells", cells.select(*CELL_COLUMNS), targets, STOCK_DAY)
 
     meta = heatmap.heatmap_metadata(fmap, counters, config)
     built = heatmap.built_files(fmap).select("source_file", *STOCK_DAY)
