@@ -116,3 +116,23 @@ def test_keys_are_read_once_per_file(spark):
     assert "regexp" not in plan and "aggregate" in plan  # lines go to the ledger without being stored before
     assert {(r["stock_id"], str(r["trade_date"]), r["line_no"], r["landed_at"].minute) for r in lines.collect()} == {
         ("600000", "2024-01-02", 1, 30), ("600000", "2024-01-02", 2, 32), ("600001", "None", 1, 33)}
+
+
+def _made_up_ticks(spark, *files):
+    """Two invented trades of each of ``files``, landed one after the other."""
+    rows = [(f, n, "09:31:00", 10.0, 100.0, "B", f"2024-01-02 09:{31 + i}:00") for i, f in enumerate(files) for n in (1, 2)]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, time_text string, price double, volume double, side string, at string")
+    return df.selectExpr("*", "CAST(at AS timestamp_ntz) AS landed_at", "7 AS tran_id").drop("at")
+
+
+def test_only_touched_stock_days_are_counted_again(spark, monkeypatch):
+    from tickgrid.streaming import landing
+
+    counted, count = [], landing.heatmap.tick_quality_counts
+    monkeypatch.setattr(landing.heatmap, "tick_quality_counts", lambda lines: counted.append(lines.count()) or count(lines))
+    stream = TickStream(spark, tempfile.mkdtemp(prefix="tickgrid-stream-"), None, results=("quality",))
+    stream.process(_made_up_ticks(spark, "/t/20240102/600000.csv", "/t/20240102/600001.csv"), 0)
+    stream.process(_made_up_ticks(spark, "/t/20240102/600002.csv"), 1)
+    stream.process(_made_up_ticks(spark, "/t/20240102/late/600001.csv"), 2)  # a greater file, which counts from now on
+    assert counted == [4, 2, 4]
+    assert _rows(stream.quality(), ["stock_id", "total_ticks"]) == [("600000", 2), ("600001", 2), ("600002", 2)]

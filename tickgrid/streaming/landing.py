@@ -128,9 +128,9 @@ class TickStream:
         """On-time counts as emitted when each minute closed."""
         return self.spark.read.parquet(f"{self.root}/closed_minutes").drop("batch_id")
 
-    def _day_lines(self, dates: list) -> DataFrame:
-        led = self.ledger().withColumn("trade_date", F.col("trade_date").cast("date"))
-        day = led.where(F.col("trade_date").isin([d for d in dates if d is not None]))
+    def _day_lines(self, touched: DataFrame, dates: list) -> DataFrame:
+        """All stored lines of the ``touched`` stock-days, which lie in ``dates``."""
+        day = self.ledger().where(F.col("trade_date").isin(dates)).join(touched, STOCK_DAY, "left_semi")
         return day.select(*LINE_KEY, *LINE_COLUMNS, "landed_at")
 
     def _refresh(self, new: DataFrame, dates: list) -> None:
@@ -138,20 +138,17 @@ class TickStream:
         if not dated or not any(r in self.results for r in ("cells", "quality", "slot_counts")):
             return
         touched = new.where(F.col("trade_date").isNotNull()).select(*STOCK_DAY).distinct().checkpoint()
-        day = self._day_lines(dated)
+        day = self._day_lines(touched, dated)
         if "quality" in self.results:
-            q = heatmap.tick_quality_counts(day).join(touched, STOCK_DAY, "left_semi")
-            self.store.replace("quality", q, touched, STOCK_DAY)
+            self.store.replace("quality", heatmap.tick_quality_counts(day), touched, STOCK_DAY)
         if self.prefs is None:
             return
         fmap = heatmap.file_map(day, self.prefs, self.config)
         bins = heatmap.counted_tick_bins(day, fmap, self.config)
         if "cells" in self.results:
-            cells = heatmap.cells_from_bins(bins, self.config).join(touched, STOCK_DAY, "left_semi")
-            self.store.replace("cells", cells, touched, STOCK_DAY)
+            self.store.replace("cells", heatmap.cells_from_bins(bins, self.config), touched, STOCK_DAY)
         if "slot_counts" in self.results:
-            counts = slot_counts(reports.counted_lines(bins)).join(touched, STOCK_DAY, "left_semi")
-            self.store.replace("slot_counts", counts, touched, STOCK_DAY)
+            self.store.replace("slot_counts", slot_counts(reports.counted_lines(bins)), touched, STOCK_DAY)
 
     def run(self, source: DataFrame, checkpoint: str, max_files_per_trigger: int | None = None):
         """Process everything available in ``source`` (a streaming DataFrame), then stop."""
