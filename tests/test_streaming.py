@@ -136,3 +136,13 @@ def test_only_touched_stock_days_are_counted_again(spark, monkeypatch):
     stream.process(_made_up_ticks(spark, "/t/20240102/late/600001.csv"), 2)  # a greater file, which counts from now on
     assert counted == [4, 2, 4]
     assert _rows(stream.quality(), ["stock_id", "total_ticks"]) == [("600000", 2), ("600001", 2), ("600002", 2)]
+
+
+def test_replayed_table_lands_what_the_stream_reads(spark):
+    from tickgrid.streaming.landing import replayed
+
+    folder = tempfile.mkdtemp(prefix="tickgrid-landing-") + "/ticks"
+    ticks = _made_up_ticks(spark, *(f"/t/20240102/60000{i}.csv" for i in range(9)))
+    source = replayed(spark, ticks, folder)
+    assert set(source.columns) == {"source_file", "line_no", "time_text", "price", "volume", "side", "landed_at"}
+    assert _rows(spark.read.parquet(folder), source.columns) == _rows(ticks, source.columns)

@@ -98,7 +98,8 @@ class TickStream:
         aggs = [F.any_value(c).alias(c) for c in LINE_COLUMNS] + [F.min("landed_at").cast("timestamp_ntz").alias("landed_at")]
         # Keys are read from each path once, not for every line of its file.
         files = tick_files(batch).drop("date_rule")
-        lines = batch.groupBy(*LINE_KEY).agg(*aggs).join(files, "source_file")
+        # Few lines come twice, so they are dealt out before they are grouped, which then sorts them once.
+        lines = batch.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(*aggs).join(files, "source_file")
         dates = [r["trade_date"] for r in files.select("trade_date").distinct().collect()]
         prior = self.ledger()
         if prior is None:
@@ -215,16 +216,21 @@ def landing_source(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(path)
 
 
-# Files that each part of a replayed table is written as, and that a batch reads.
+# Files that each part of a replayed table is written as, and that a batch reads, at least.
 PART_FILES = 4
 
 
 def replayed(spark: SparkSession, ticks: DataFrame, folder: str, parts: int = 3) -> DataFrame:
-    """A stored tick table as a stream in landing order: ``parts`` batches, each landing after the one before."""
+    """A stored tick table as a stream in landing order: ``parts`` batches, each landing after the one before.
+
+    Only the columns that the stream reads are landed, in as many files a part as tasks can run at a time.
+    """
+    ticks = ticks.select(*LINE_KEY, *LINE_COLUMNS, "landed_at")
     cuts = ticks.agg(F.percentile_approx("landed_at", [i / parts for i in range(1, parts)])).first()[0] or []
     number = F.lit(0)
     for cut in sorted(set(cuts)):
         number = number + (F.col("landed_at").cast("timestamp_ntz") > F.lit(str(cut)).cast("timestamp_ntz")).cast("int")
+    files = max(PART_FILES, spark.sparkContext.defaultParallelism)
     for part in range(len(set(cuts)) + 1):
-        ticks.where(number == part).repartition(PART_FILES).write.mode("append").parquet(folder)
-    return landing_source(spark, folder, ticks.schema, PART_FILES)
+        ticks.where(number == part).repartition(files, *LINE_KEY).write.mode("append").parquet(folder)
+    return landing_source(spark, folder, ticks.schema, files)
