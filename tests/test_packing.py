@@ -76,3 +76,13 @@ def test_a_stock_day_moves_as_one_row(spark):
     assert "Window" not in pairs and "explode" not in pairs
     assert "Join" not in plan(frames.slot_embedding_add(days.checkpoint(), frames.slot_means(days)))
     assert frames.slot_embedding_add(days.limit(0), frames.slot_means(days.limit(0))).isEmpty()
+
+
+def test_frames_of_pairs_are_filled_once(spark):
+    days = spark.sql("SELECT 'a' AS stock_id, DATE'2024-01-02' AS trade_date, 3 AS steps, named_struct('size', 6, 'cells', array(named_struct('at', 1, 'v', 1F), named_struct('at', 4, 'v', 2F))) AS packed")
+    pairs = frames.next_frame_pairs(days)
+    filled = [x for x in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in x]
+    assert len(filled) == 1 and "next_pixels" not in filled[0]
+    assert sorted((r["slot"], r["pixels"], r["next_pixels"]) for r in pairs.collect()) == [(0, [0, 1], [0, 0]), (1, [0, 0], [2, 0])]
+    one = days.selectExpr("stock_id", "trade_date", "1 AS steps", "packed")
+    assert frames.next_frame_pairs(one).count() == 0
