@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickgrid.operators import frames, packing
@@ -78,6 +79,16 @@ def test_a_stock_day_moves_as_one_row(spark):
     assert frames.slot_embedding_add(days.limit(0), frames.slot_means(days.limit(0))).isEmpty()
 
 
+def test_days_stay_dealt_out_when_their_keys_were_shuffled_before(spark):
+    files = spark.sql("SELECT CAST(600000 + id AS STRING) AS stock_id, DATE'2024-01-01' AS trade_date FROM range(64)")
+    # A window over the same keys, as the one that finds the file that counts; the cells keep its partitions.
+    built = files.withColumn("n", F.count("*").over(Window.partitionBy("stock_id", "trade_date"))).where("n = 1")
+    cells = built.selectExpr("stock_id", "trade_date", "5 AS slot", "0 AS channel", "1 AS y", "2 AS x", "0.5D AS pixel")
+    days = frames.heatmap_frames(cells, built, packed=True)
+    found = days.select("stock_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 64 and len({r["task"] for r in found}) > 4
+
+
 def test_frames_of_pairs_are_filled_once(spark):
     days = spark.sql("SELECT 'a' AS stock_id, DATE'2024-01-02' AS trade_date, 3 AS steps, named_struct('size', 6, 'cells', array(named_struct('at', 1, 'v', 1F), named_struct('at', 4, 'v', 2F))) AS packed")
     pairs = frames.next_frame_pairs(days)

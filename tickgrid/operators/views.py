@@ -80,7 +80,7 @@ def packed_days(
     """Every stock-day of ``metadata`` with ``steps`` slot images over the chosen channels, ``packed`` as their cells alone.
 
     Index is ``slot * size + position(channel) * H * W + y * W + x``, where ``size`` is that of one image.
-    A stock-day has at most ``t_slots * size`` cells, so no group is unbounded.  Days are
+    A stock-day has at most ``t_slots * size`` cells, so no group is unbounded.  Packed days are
     dealt out to a fixed number of tasks, since they take far more room once they are filled.
     """
     hw = config.height * config.width
@@ -93,10 +93,11 @@ def packed_days(
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Cells outside the session become null, which the list leaves out.  As a filter this would run on every tick.
     cell = F.when(F.col("slot").between(0, config.t_slots - 1), F.struct(at.alias("at"), F.col("pixel").cast("float").alias("v")))
-    held = chosen.select(*STOCK_DAY, cell.alias("cell"))
-    held = held.repartition(tasks, *STOCK_DAY).groupBy(*STOCK_DAY).agg(F.collect_list("cell").alias("cells"))
-    days = metadata.select(*STOCK_DAY).repartition(tasks, *STOCK_DAY).join(held, STOCK_DAY, "left")
-    return days.select(*STOCK_DAY, F.lit(config.t_slots).alias("steps"), F.struct(F.lit(config.t_slots * size).alias("size"), "cells").alias("packed"))
+    held = chosen.select(*STOCK_DAY, cell.alias("cell")).groupBy(*STOCK_DAY).agg(F.collect_list("cell").alias("cells"))
+    days = metadata.select(*STOCK_DAY).join(held, STOCK_DAY, "left")
+    days = days.select(*STOCK_DAY, F.lit(config.t_slots).alias("steps"), F.struct(F.lit(config.t_slots * size).alias("size"), "cells").alias("packed"))
+    # By the plain keys, Spark would reuse an earlier shuffle, whose small partitions it merges into a few tasks.
+    return days.repartition(tasks, F.xxhash64(*STOCK_DAY))
 
 
 def dense_images(
