@@ -80,12 +80,12 @@ def test_a_stock_day_moves_as_one_row(spark):
 
 
 def test_days_stay_dealt_out_when_their_keys_were_shuffled_before(spark):
-    files = spark.sql("SELECT CAST(600000 + id AS STRING) AS stock_id, DATE'2024-01-01' AS trade_date FROM range(64)")
+    files = spark.sql("SELECT CAST(600000 + id AS STRING) AS stock_id, date_add(DATE'2024-01-01', CAST(id % 5 AS INT)) AS trade_date FROM range(64)")
     # A window over the same keys, as the one that finds the file that counts; the cells keep its partitions.
     built = files.withColumn("n", F.count("*").over(Window.partitionBy("stock_id", "trade_date"))).where("n = 1")
     cells = built.selectExpr("stock_id", "trade_date", "5 AS slot", "0 AS channel", "1 AS y", "2 AS x", "0.5D AS pixel")
     days = frames.heatmap_frames(cells, built, packed=True)
-    found = days.select("stock_id", F.spark_partition_id().alias("task")).collect()
+    found = days.select("packed", F.spark_partition_id().alias("task")).collect()
     assert len(found) == 64 and len({r["task"] for r in found}) > 4
 
 
